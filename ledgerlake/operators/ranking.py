@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import checkpoint_root
+
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order`` with their rank 1..k as INT.
@@ -30,15 +32,22 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     inside its own range. Only one count per range goes through a small
     (bounded by the partition count) prefix sum that is broadcast back.
     Rows tied on the whole order get interchangeable consecutive positions.
+
+    The range bounds come from a sample, so two evaluations of the same plan
+    may cut the ranges differently. The tagged rows are therefore written once
+    with a reliable checkpoint (to the shared checkpoint folder) and both the
+    range sizes and the final numbering read that one copy; a lost executor
+    re-reads the files instead of re-sampling.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     tagged = (
         ranged.withColumn("_rowid", F.monotonically_increasing_id())
         .withColumn("_range", F.shiftright(F.col("_rowid"), 33))
         .withColumn("_local", F.col("_rowid") - F.shiftleft(F.col("_range"), 33))
-    )
+    ).checkpoint(eager=True)
     sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

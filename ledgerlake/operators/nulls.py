@@ -28,11 +28,13 @@ def inject_nulls(df: DataFrame, key: str, cols: Sequence[str], seed: int,
 
 
 def inject_nulls_capped(df: DataFrame, key: str, cols: Sequence[str], seed: int,
-                        block: int = 20, position: str | None = None) -> DataFrame:
+                        block: int = 20, position: str | None = None,
+                        n_rows: int | None = None) -> DataFrame:
     """Blank exactly one cell per listed column in every complete block of ``block`` rows.
 
     Rows are numbered 1..n by ascending ``key`` (or taken from a dense
-    ``position`` column already numbered 1..n) and cut into blocks; the last,
+    ``position`` column already numbered 1..n, with ``n_rows`` = n if known)
+    and cut into blocks; the last,
     incomplete block is left alone, so a column gains exactly floor(n / block)
     NULLs and never more than 1 / block of its rows.
     """
@@ -43,7 +45,8 @@ def inject_nulls_capped(df: DataFrame, key: str, cols: Sequence[str], seed: int,
     else:
         numbered = df
         pos = F.col(position)
-    n_rows = df.select(F.count(F.lit(1))).scalar()
+    if n_rows is None:
+        n_rows = df.select(F.count(F.lit(1))).scalar()
     block_no = F.floor((pos - F.lit(1)) / F.lit(block))
     offset = F.pmod(pos - F.lit(1), F.lit(block))
     complete = (block_no + F.lit(1)) * F.lit(block) <= n_rows

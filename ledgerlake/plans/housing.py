@@ -50,22 +50,27 @@ def read_raw_houses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "houses", RAW_HOUSES_SCHEMA)
 
 
-def type_houses(raw: DataFrame) -> DataFrame:
-    """Numeric text to numbers: years and floor counts to INT (truncated), area to DOUBLE."""
-    return raw.withColumns({
+def typed_columns() -> dict[str, F.Column]:
+    """The typing of the numeric text columns, by column name."""
+    return {
         "maintenance_year": text_to_int("maintenance_year"),
         "square": text_to_double_or_nan("square"),
         "population": text_to_int("population"),
-    }).select(*HOUSE_COLUMNS)
+    }
+
+
+def type_houses(raw: DataFrame) -> DataFrame:
+    """Numeric text to numbers: years and floor counts to INT (truncated), area to DOUBLE."""
+    return raw.withColumns(typed_columns()).select(*HOUSE_COLUMNS)
 
 
-def is_complete() -> F.Column:
+def is_complete(prefix: str = "") -> F.Column:
     """True when no column is NULL and no coordinate or area is NaN."""
     cond = F.lit(True)
     for c in HOUSE_COLUMNS:
-        cond = cond & F.col(c).isNotNull()
+        cond = cond & F.col(prefix + c).isNotNull()
     for c in NAN_COLUMNS:
-        cond = cond & ~F.isnan(F.col(c))
+        cond = cond & ~F.isnan(F.col(prefix + c))
     return cond
 
 
@@ -74,13 +79,13 @@ def clean_houses(typed: DataFrame) -> DataFrame:
     return typed.filter(is_complete())
 
 
-def missing_reason() -> F.Column:
+def missing_reason(prefix: str = "") -> F.Column:
     """Comma-joined names of the columns that are NULL or NaN after typing, in table order."""
     parts = []
     for c in HOUSE_COLUMNS:
-        missing = F.col(c).isNull()
+        missing = F.col(prefix + c).isNull()
         if c in NAN_COLUMNS:
-            missing = missing | F.isnan(F.col(c))
+            missing = missing | F.isnan(F.col(prefix + c))
         parts.append(F.when(missing, F.lit(c)))
     return F.concat_ws(",", *parts)
 

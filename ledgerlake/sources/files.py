@@ -12,6 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# CSV dialect of every file written or read here: quotes doubled inside quoted
+# fields, and blanks around values kept exactly as they are.
+CSV_TEXT_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def _jvm(spark: SparkSession):
     return spark.sparkContext._jvm
 
@@ -66,7 +76,7 @@ def write_single_csv(df: DataFrame, target: str, options: dict[str, str] | None
     parent = target.rsplit("/", 1)[0]
     scratch = f"{parent}/.export-{uuid.uuid4().hex}"
     writer = df.repartition(1).write.mode("overwrite").option("header", "true")
-    for k, v in (options or {}).items():
+    for k, v in {**CSV_TEXT_OPTIONS, **(options or {})}.items():
         writer = writer.option(k, v)
     writer.csv(scratch)
     parts = [n for n in list_names(spark, scratch) if n.startswith("part-")]
@@ -92,7 +102,7 @@ def dated_csv_export(df: DataFrame, out_dir: str, run_date: str,
     if single_file:
         write_single_csv(df, target)
     else:
-        df.write.mode("overwrite").option("header", "true").csv(target)
+        df.write.mode("overwrite").option("header", "true").options(**CSV_TEXT_OPTIONS).csv(target)
     return target
 
 
@@ -100,7 +110,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
              options: dict[str, str] | None = None) -> DataFrame:
     """Read CSV with a header and a declared schema (no inference pass)."""
     reader = spark.read.schema(schema).option("header", "true")
-    for k, v in (options or {}).items():
+    for k, v in {**CSV_TEXT_OPTIONS, **(options or {})}.items():
         reader = reader.option(k, v)
     return reader.csv(path)
 
@@ -110,8 +120,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
 UTF16_CSV_OPTIONS = {
     "encoding": "UTF-16LE",
     "multiLine": "true",
-    "quote": '"',
-    "escape": '"',
+    **CSV_TEXT_OPTIONS,
 }
 
 

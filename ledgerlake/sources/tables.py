@@ -19,3 +19,55 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def same_columns(a: StructType, b: StructType) -> bool:
+    """Same column names and types in the same order (nullability ignored)."""
+    return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
+
+
+def write_sorted_table(df: DataFrame, path: str, sort_col: str,
+                       partitions: int | None = None) -> None:
+    """Write ``df`` as a Parquet table whose files each hold a sorted range of ``sort_col``.
+
+    The table is created from the frame's schema when absent; an existing table
+    must have the same columns and types, and its rows are replaced. Range
+    partitioning gives every file a disjoint key range, so readers can skip
+    files by their min/max statistics.
+    """
+    from ledgerlake.sources.files import path_exists
+
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        existing = spark.read.parquet(path).schema
+        if not same_columns(existing, df.schema):
+            raise ValueError(f"table at {path} has another schema: {existing.simpleString()}")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        df.repartitionByRange(n, sort_col)
+        .sortWithinPartitions(sort_col)
+        .write.mode("overwrite")
+        .parquet(path)
+    )
+
+
+def merge_into_table(updates: DataFrame, path: str, key: str) -> None:
+    """Upsert ``updates`` (one row per key) into the Parquet table at ``path``.
+
+    Rows of the table whose key appears in ``updates`` are replaced, all others
+    are kept, and an absent table is created. Merging the same updates twice
+    leaves the same rows. The merged rows are checkpointed before the table is
+    rewritten, so the rewrite never reads the files it replaces.
+    """
+    from ledgerlake.session import checkpoint_root
+    from ledgerlake.sources.files import path_exists
+
+    spark = updates.sparkSession
+    checkpoint_root(spark)
+    if path_exists(spark, path):
+        current = spark.read.schema(updates.schema).parquet(path)
+        kept = current.join(updates.select(key), key, "left_anti")
+        merged = kept.unionByName(updates)
+    else:
+        merged = updates
+    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)

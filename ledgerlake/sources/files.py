@@ -39,6 +39,12 @@ def path_exists(spark: SparkSession, p: str) -> bool:
     return bool(_fs(spark, p).exists(_path(spark, p)))
 
 
+def is_file(spark: SparkSession, p: str) -> bool:
+    fs = _fs(spark, p)
+    path = _path(spark, p)
+    return bool(fs.exists(path) and fs.getFileStatus(path).isFile())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs = _fs(spark, folder)
     return sorted(s.getPath().getName() for s in fs.listStatus(_path(spark, folder)))

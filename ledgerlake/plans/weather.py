@@ -134,6 +134,17 @@ def weather_for_year(readings: DataFrame, year: int) -> DataFrame:
     return readings.filter(year_range(year))
 
 
+def readings_for_year(raw: DataFrame, year: int) -> DataFrame:
+    """Parsed readings of one year, reading only row groups that can hold that year.
+
+    A valid date text starts with its four-digit year, so the prefix test on the
+    raw text (which Parquet evaluates against row-group statistics) drops no
+    row that the exact date range would keep.
+    """
+    candidates = raw.filter(F.col("date").startswith(f"{year:04d}-"))
+    return weather_for_year(parse_readings(candidates), year)
+
+
 def weather_anomalies(readings: DataFrame, min_readings: int = 10,
                       threshold: float = 3.0) -> DataFrame:
     """Readings more than ``threshold`` sample deviations from their (station, month) mean."""
@@ -229,7 +240,7 @@ def run_monthly_mean_temperature(spark, tables_dir):
 
 
 def run_weather_for_year(spark, tables_dir, year: int = 2023):
-    return weather_for_year(_readings(spark, tables_dir), year)
+    return readings_for_year(read_raw_weather(spark, tables_dir), year)
 
 
 def run_wettest_station_by_year(spark, tables_dir):

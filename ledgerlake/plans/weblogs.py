@@ -129,10 +129,18 @@ LOADED_LOG_SCHEMA = StructType(WEB_LOG_SCHEMA.fields + [
 
 
 def load_web_logs(spark: SparkSession, source_path: str, table_path: str) -> DataFrame:
-    """Load access logs into a table partitioned by day; a re-run replaces only its days."""
+    """Load access logs into a table partitioned by day; a re-run replaces only its days.
+
+    The logs are read with their declared schema (no inference pass).
+    """
     logs = spark.read.schema(WEB_LOG_SCHEMA).parquet(source_path)
+    # Ranges of (day, time) give each task a few consecutive days, so the
+    # table gets about one file per day instead of one per task and day;
+    # the time inside the key lets a very busy day spread over several tasks.
     (
         with_day_and_validity(logs)
+        .repartitionByRange("date", "timestamp")
+        .sortWithinPartitions("date", "timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

@@ -16,8 +16,9 @@ DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # A calendar date written exactly as four-digit year, two-digit month, two-digit day.
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
-INT_MIN = -2147483648
-INT_MAX = 2147483647
+# White space removed around values: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+BLANKS = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,18 +27,22 @@ def _col(c: Column | str) -> Column:
 
 def strip_blanks(c: Column | str) -> Column:
     """Text without leading and trailing white space."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(BLANKS))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for text that is empty or only white space; NULL stays NULL."""
-    return _col(c).rlike(r"^\s*$")
+    return strip_blanks(c) == F.lit("")
 
 
 def decimal_text(c: Column | str) -> Column:
-    """The text as DOUBLE when it is a decimal number (blanks around it ignored), else NULL."""
+    """The text as DOUBLE when it is a decimal number (blanks around it ignored), else NULL.
+
+    Kept to a small expression: filters on typed columns are pushed below the
+    projection that types them, so every extra copy of the parse is paid again.
+    """
     s = strip_blanks(c)
-    return F.when(s.rlike(DECIMAL_NUMBER), s.cast("double"))
+    return F.when(s.rlike(DECIMAL_NUMBER), s.try_cast("double"))
 
 
 def is_finite(d: Column) -> Column:
@@ -45,10 +50,12 @@ def is_finite(d: Column) -> Column:
 
 
 def text_to_int(c: Column | str) -> Column:
-    """Decimal text truncated toward zero to INT; NULL for junk, non-finite or out-of-range values."""
-    d = decimal_text(c)
-    in_range = (d > F.lit(INT_MIN - 1.0)) & (d < F.lit(INT_MAX + 1.0))
-    return F.when(in_range, d.cast("int"))
+    """Decimal text truncated toward zero to INT; NULL for junk, non-finite or out-of-range values.
+
+    ``try_cast`` from DOUBLE truncates toward zero and gives NULL for NaN,
+    infinities and values outside the INT range, whatever the ANSI setting.
+    """
+    return decimal_text(c).try_cast("int")
 
 
 def text_to_double_or_nan(c: Column | str) -> Column:

@@ -14,18 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlake.operators.latest import latest_per_key
+from ledgerlake.operators.ranking import top_k
 from ledgerlake.plans.housing import (
     HOUSE_COLUMNS,
     RAW_HOUSES_SCHEMA,
-    area_range_by_region,
-    average_build_year,
-    buildings_by_decade,
     clean_houses,
+    decade_of,
     is_complete,
-    median_build_year,
     missing_reason,
-    top_cities,
-    top_regions,
     type_houses,
     typed_columns,
 )
@@ -118,22 +114,68 @@ def housing_load(spark: SparkSession, source_path: str, clean_path: str) -> Load
     return LoadResult(n, clean_path)
 
 
+def housing_summaries(clean: DataFrame) -> DataFrame:
+    """All figures of the six summaries from one scan and one aggregation.
+
+    Each row is fanned out to four keys (the whole table, its region, its town,
+    its decade) and aggregated once per (kind, key), with map-side partial
+    aggregation. Year mean and median are only fed by the whole-table key.
+    The result has one row per region, town and decade plus one, so it is
+    checkpointed and the six small tables are cut from it.
+    """
+    year = F.col("maintenance_year")
+    keys = F.array(
+        F.struct(F.lit("all").alias("kind"), F.lit(None).cast("string").alias("key")),
+        F.struct(F.lit("region").alias("kind"), F.col("region").alias("key")),
+        F.struct(F.lit("city").alias("kind"), F.col("locality_name").alias("key")),
+        F.struct(F.lit("decade").alias("kind"), decade_of(year).cast("string").alias("key")),
+    )
+    fanned = clean.select(
+        F.inline(keys), year.alias("year"), "square",
+        F.col("description").isNotNull().alias("has_description"),
+    )
+    whole = F.col("kind") == "all"
+    return fanned.groupBy("kind", "key").agg(
+        F.count_if("has_description").alias("count_object"),
+        F.avg(F.when(whole, F.col("year"))).alias("average_year"),
+        F.median(F.when(whole, F.col("year"))).cast("double").alias("median_year"),
+        F.max("square").alias("max_square"),
+        F.min("square").alias("min_square"),
+    )
+
+
 def _marts(clean: DataFrame) -> dict[str, DataFrame]:
+    """The six summary tables, cut from one checkpointed aggregation."""
+    figures = housing_summaries(clean).checkpoint(eager=True)
+
+    def kind(k: str) -> DataFrame:
+        return figures.filter(F.col("kind") == k)
+
+    regions = kind("region").select(F.col("key").alias("region"), "count_object",
+                                    "max_square", "min_square")
+    cities = kind("city").select(F.col("key").alias("locality_name"), "count_object")
+    whole = kind("all")
     return {
-        "avg_year": average_build_year(clean),
-        "median_year": median_build_year(clean),
-        "top_regions": top_regions(clean).select("region", "count_object"),
-        "top_cities": top_cities(clean).select("locality_name", "count_object"),
-        "buildings_max_min": area_range_by_region(clean),
-        "building_in_yer": buildings_by_decade(clean),
+        "avg_year": whole.select("average_year"),
+        "median_year": whole.select("median_year"),
+        "top_regions": top_k(regions.select("region", "count_object"), 10,
+                             [F.col("count_object").desc(), F.col("region").asc()])
+        .select("region", "count_object"),
+        "top_cities": top_k(cities, 10,
+                            [F.col("count_object").desc(), F.col("locality_name").asc()])
+        .select("locality_name", "count_object"),
+        "buildings_max_min": regions.select("region", "max_square", "min_square"),
+        "building_in_yer": kind("decade").select(
+            F.col("key").cast("int").alias("decade"),
+            F.col("count_object").alias("count_description")),
     }
 
 
 def housing_marts(spark: SparkSession, clean_path: str, out_dir: str) -> DataFrame:
     """Build and replace the six summary tables; return them together in long form.
 
-    Each summary is aggregated in parallel; only its small result is brought
-    into one task to be written as one file ordered by its first column.
+    The figures come from one parallel aggregation; each small summary is then
+    brought into one task and written as one file ordered by its first column.
     """
     clean = spark.read.parquet(clean_path)
     for name, mart in _marts(clean).items():

@@ -127,6 +127,14 @@ def buildings_by_decade(clean: DataFrame) -> DataFrame:
     )
 
 
+def houses_by_region_decade(clean: DataFrame) -> DataFrame:
+    """Building stock per region and decade of construction: count and mean area."""
+    return clean.groupBy("region", decade_of(F.col("maintenance_year")).alias("decade")).agg(
+        F.count(F.lit(1)).alias("n_houses"),
+        F.avg("square").alias("avg_square"),
+    )
+
+
 def top_regions(clean: DataFrame, k: int = 10) -> DataFrame:
     counts = clean.groupBy("region").agg(F.count("description").alias("count_object"))
     return top_k(counts, k, [F.col("count_object").desc(), F.col("region").asc()])
@@ -270,6 +278,10 @@ def run_buildings_by_decade(spark, tables_dir):
     return buildings_by_decade(_clean(spark, tables_dir))
 
 
+def run_houses_by_region_decade(spark, tables_dir):
+    return houses_by_region_decade(_clean(spark, tables_dir))
+
+
 def run_top_regions(spark, tables_dir):
     return top_regions(_clean(spark, tables_dir))
 
@@ -338,6 +350,12 @@ WHERE house_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
   AND NOT isnan(latitude) AND NOT isnan(longitude) AND NOT isnan(square)
 """
 
+HOUSES_BY_REGION_DECADE_SQL = f"""
+SELECT region, CAST(maintenance_year - maintenance_year % 10 AS INTEGER) AS decade,
+       CAST(count(*) AS BIGINT) AS n_houses, avg(square) AS avg_square
+FROM ({HOUSES_CLEAN_SQL}) AS clean GROUP BY 1, 2
+"""
+
 HOUSE_ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_rows FROM houses"
 
 AVERAGE_BUILD_YEAR_SQL = f"""

@@ -84,6 +84,18 @@ def top_authors_by_revenue(library: DataFrame, k: int = 5) -> DataFrame:
     return top_k(totals, k, [F.col("total_price").desc_nulls_last(), F.col("author_id").asc()])
 
 
+def author_summary(library: DataFrame) -> DataFrame:
+    """Per author: books, titled books, distinct genres, first and last publication, list-price total."""
+    return library.groupBy("author_id", "name").agg(
+        F.count(F.lit(1)).alias("n_books"),
+        F.count("title").alias("n_titled"),
+        F.count_distinct("genre").alias("n_genres"),
+        F.min("publish_date").alias("first_published"),
+        F.max("publish_date").alias("last_published"),
+        F.sum("price").alias("total_price"),
+    )
+
+
 def orphan_books(authors: DataFrame, books: DataFrame) -> DataFrame:
     """Books no report can show: NULL author, or an author id missing from the authors."""
     cols = ["book_id", "author_id", "title"]
@@ -143,6 +155,10 @@ def run_top_authors_by_revenue(spark, tables_dir):
     return top_authors_by_revenue(_library(spark, tables_dir))
 
 
+def run_author_summary(spark, tables_dir):
+    return author_summary(_library(spark, tables_dir))
+
+
 def run_orphan_books(spark, tables_dir):
     return orphan_books(read_authors(spark, tables_dir), read_books(spark, tables_dir))
 
@@ -187,6 +203,13 @@ FROM (SELECT author_id, name, sum(price) AS total_price FROM ({LIBRARY_JOIN_SQL}
 ORDER BY total_price DESC NULLS LAST, author_id LIMIT 5
 """
 
+AUTHOR_SUMMARY_SQL = f"""
+SELECT author_id, name, CAST(count(*) AS BIGINT) AS n_books, CAST(count(title) AS BIGINT) AS n_titled,
+       CAST(count(DISTINCT genre) AS BIGINT) AS n_genres, min(publish_date) AS first_published,
+       max(publish_date) AS last_published, sum(price) AS total_price
+FROM ({LIBRARY_JOIN_SQL}) l GROUP BY author_id, name
+"""
+
 ORPHAN_BOOKS_SQL = """
 SELECT book_id, author_id, title, 'null_author' AS reason FROM books WHERE author_id IS NULL
 UNION ALL

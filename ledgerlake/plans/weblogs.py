@@ -85,6 +85,15 @@ def status_by_day(logs: DataFrame) -> DataFrame:
     return per_code.withColumn("share", (F.col("n_requests") / day_total).cast("double"))
 
 
+def requests_by_hour(logs: DataFrame) -> DataFrame:
+    """Daily traffic profile: per hour of day (0-23), requests, failed requests and bytes."""
+    return logs.groupBy(F.hour("timestamp").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("response_code").isin(ERROR_CODES)).alias("n_errors"),
+        F.sum("response_size").cast("long").alias("total_bytes"),
+    )
+
+
 def error_rate_by_ip(logs: DataFrame) -> DataFrame:
     n_req = F.count("response_code")
     n_err = F.count_if(F.col("response_code").isin(ERROR_CODES))
@@ -221,6 +230,10 @@ def run_status_by_day(spark, tables_dir):
     return status_by_day(read_web_logs(spark, tables_dir))
 
 
+def run_requests_by_hour(spark, tables_dir):
+    return requests_by_hour(read_web_logs(spark, tables_dir))
+
+
 def run_error_rate_by_ip(spark, tables_dir):
     return error_rate_by_ip(read_web_logs(spark, tables_dir))
 
@@ -338,3 +351,10 @@ UNION ALL
 SELECT 'bytes_by_day', strftime(date, '%Y-%m-%d'), total_response_size
 FROM ({RESPONSE_SIZE_BY_DAY_SQL}) d
 """
+
+REQUESTS_BY_HOUR_SQL = """
+SELECT CAST(hour("timestamp") AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS n_requests,
+       CAST(count(*) FILTER (WHERE response_code IN (404, 500)) AS BIGINT) AS n_errors,
+       CAST(sum(response_size) AS BIGINT) AS total_bytes
+FROM web_logs GROUP BY 1
+"""

@@ -4,6 +4,7 @@ from ledgerlake.plans import housing as H
 from tests.oracle import assert_same
 
 CASES = [
+    (H.run_houses_by_region_decade, H.HOUSES_BY_REGION_DECADE_SQL),
     (H.run_house_row_count, H.HOUSE_ROW_COUNT_SQL),
     (H.run_houses_typed, H.HOUSES_TYPED_SQL),
     (H.run_houses_clean, H.HOUSES_CLEAN_SQL),

@@ -4,6 +4,7 @@ from ledgerlake.plans import library as L
 from tests.oracle import assert_same
 
 CASES = [
+    (L.run_author_summary, L.AUTHOR_SUMMARY_SQL),
     (L.run_library_join, L.LIBRARY_JOIN_SQL),
     (L.run_books_published_since, L.BOOKS_PUBLISHED_SINCE_SQL),
     (L.run_recent_books_by_price, L.RECENT_BOOKS_BY_PRICE_SQL),

@@ -4,6 +4,7 @@ from ledgerlake.plans import purchases as P
 from tests.oracle import assert_same
 
 CASES = [
+    (P.run_revenue_by_category, P.REVENUE_BY_CATEGORY_SQL),
     (P.run_purchase_records, P.PURCHASE_RECORDS_SQL),
     (P.run_purchase_quarantine, P.PURCHASE_QUARANTINE_SQL),
     (P.run_total_revenue, P.TOTAL_REVENUE_SQL),

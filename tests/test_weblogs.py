@@ -5,6 +5,7 @@ from ledgerlake.plans import weblogs as W
 from tests.oracle import assert_same
 
 CASES = [
+    (W.run_requests_by_hour, W.REQUESTS_BY_HOUR_SQL),
     (W.run_top_ips, W.TOP_IPS_SQL),
     (W.run_requests_by_method, W.REQUESTS_BY_METHOD_SQL),
     (W.run_status_count, W.STATUS_COUNT_SQL),

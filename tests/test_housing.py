@@ -1,7 +1,7 @@
 import pytest
 
 from ledgerlake.plans import housing as H
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (H.run_houses_by_region_decade, H.HOUSES_BY_REGION_DECADE_SQL),

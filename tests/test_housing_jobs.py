@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.plans import housing as H
 from ledgerlake.plans import housing_jobs as J
 from ledgerlake.sources.tables import table_path, write_sorted_table
-from tests.oracle import assert_same, normalise, spark_rows
+from tests.sqlcheck import assert_same, normalise, spark_rows
 
 CASES = [
     (J.run_houses_csv_roundtrip, J.HOUSES_CSV_ROUNDTRIP_SQL),

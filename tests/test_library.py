@@ -1,7 +1,7 @@
 import pytest
 
 from ledgerlake.plans import library as L
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (L.run_author_summary, L.AUTHOR_SUMMARY_SQL),

@@ -9,7 +9,7 @@ from ledgerlake.plans import persons as PR
 from ledgerlake.plans.library import AUTHORS_SCHEMA, read_authors
 from ledgerlake.sources.files import dated_csv_export, list_names, read_csv
 from ledgerlake.sources.text_lists import city_dictionary, name_dictionary
-from tests.oracle import assert_same, normalise, spark_rows
+from tests.sqlcheck import assert_same, normalise, spark_rows
 
 
 def test_name_dictionary(spark, tables_dir, duck_by_dir):

@@ -1,7 +1,7 @@
 import pytest
 
 from ledgerlake.plans import purchases as P
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (P.run_revenue_by_category, P.REVENUE_BY_CATEGORY_SQL),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlake.plans.weblogs import WEB_LOG_SCHEMA
 from ledgerlake.streaming import reports as R
 from ledgerlake.streaming.running import run_to_end
-from tests.oracle import assert_same, normalise, spark_rows
+from tests.sqlcheck import assert_same, normalise, spark_rows
 
 CASES = [
     (R.run_stream_bytes_by_day, R.STREAM_BYTES_BY_DAY_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from ledgerlake.plans import weather as WX
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (WX.run_weather_load, WX.WEATHER_LOAD_SQL),

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import weblogs as W
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (W.run_requests_by_hour, W.REQUESTS_BY_HOUR_SQL),

@@ -171,7 +171,8 @@ def web_log_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def approx_distinct_ips(logs: DataFrame) -> DataFrame:
-    return approx_distinct(logs, "ip", "n_ips", rsd=0.01)
+    """HyperLogLog++ with 8,192 registers: about 1.2% standard error, constant memory."""
+    return approx_distinct(logs, "ip", "n_ips", rsd=0.0125)
 
 
 def approx_top_ips(logs: DataFrame, min_share: float = 0.01) -> DataFrame:

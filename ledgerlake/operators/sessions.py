@@ -1,16 +1,20 @@
 """Gap-based sessions per key that stay parallel even when one key is very hot.
 
 A plain ``Window.partitionBy(key).orderBy(ts)`` sends all rows of a key to
-one task. Sessions over time merge associatively, so the work is split in two:
+one task. Sessions over time merge associatively, so the work is split:
 
 1. rows are cut by (key, time chunk); inside each chunk a small window finds
-   the local sessions (a hot key is spread over as many tasks as it has chunks);
-2. the local sessions, not the rows, are ordered per key and merged where the
-   silence between them is at most the gap. Per key there are at most
-   span / gap + span / chunk local sessions, a bound set by time, not volume.
-
-Distinct counts use the (local session, value) pairs, mapped to their global
-session and de-duplicated again, so no set is ever collected into one row.
+   the local sessions, so a hot key is spread over as many tasks as it has
+   chunks;
+2. the local sessions (start and end only, not the rows) are ordered per key
+   and merged where the silence between them is at most the gap. Per key there
+   are at most span / gap + span / chunk local sessions, a bound set by time,
+   not by volume;
+3. each (key, chunk) gets a small map from local to merged session; the rows,
+   still clustered by (key, chunk) from step 1, look their session up in it;
+4. one aggregation per (key, session) gives the figures, with map-side partial
+   aggregation, and distinct counts de-duplicated by (key, session, value)
+   before they are counted.
 """
 
 from __future__ import annotations
@@ -23,6 +27,10 @@ def _gap(minutes: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
 
 
+def _starts_after_gap(current: Column, previous: str, gap: Column) -> Column:
+    return F.when(F.col(previous).isNull() | (current > F.col(previous) + gap), 1).otherwise(0)
+
+
 def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
                chunk: str = "hour", size_col: str | None = None,
                distinct_col: str | None = None) -> DataFrame:
@@ -32,52 +40,35 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
     after the key's previous row; rows exactly one gap apart stay together.
     """
     gap = _gap(gap_minutes)
-    rows = df.withColumn("_chunk", F.date_trunc(chunk, F.col(ts)))
     w = Window.partitionBy(key, "_chunk").orderBy(ts)
-    prev = F.lag(ts).over(w)
-    starts = F.when(prev.isNull() | (F.col(ts) > prev + gap), 1).otherwise(0)
-    # A RANGE frame gives rows with equal timestamps the same session whatever their order.
-    rows = rows.withColumn("_new", starts).withColumn(
-        "_local", F.sum("_new").over(w.rangeBetween(Window.unboundedPreceding, 0))
+    rows = (
+        df.withColumn("_chunk", F.date_trunc(chunk, F.col(ts)))
+        .withColumn("_prev", F.lag(ts).over(w))
+        .withColumn("_new", _starts_after_gap(F.col(ts), "_prev", gap))
+        # A RANGE frame gives rows with equal timestamps the same session whatever their order.
+        .withColumn("_local", F.sum("_new").over(w.rangeBetween(Window.unboundedPreceding, 0)))
     )
 
-    local_aggs = [
-        F.min(ts).alias("_start"),
-        F.max(ts).alias("_end"),
-        F.count(F.lit(1)).alias("_n"),
-    ]
-    if size_col:
-        local_aggs.append(F.sum(size_col).alias("_size"))
-    local = rows.groupBy(key, "_chunk", "_local").agg(*local_aggs)
-
+    local = rows.groupBy(key, "_chunk", "_local").agg(
+        F.min(ts).alias("_start"), F.max(ts).alias("_end"))
     w2 = Window.partitionBy(key).orderBy("_start")
-    prev_end = F.lag("_end").over(w2)
-    joins = F.when(prev_end.isNull() | (F.col("_start") > prev_end + gap), 1).otherwise(0)
-    local = local.withColumn("_gnew", joins).withColumn(
-        "_session", F.sum("_gnew").over(w2.rowsBetween(Window.unboundedPreceding, 0))
+    merged = (
+        local.withColumn("_prev_end", F.lag("_end").over(w2))
+        .withColumn("_joins", _starts_after_gap(F.col("_start"), "_prev_end", gap))
+        .withColumn("_session", F.sum("_joins").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
     )
+    per_chunk = merged.groupBy(key, "_chunk").agg(
+        F.map_from_entries(F.collect_list(F.struct("_local", "_session"))).alias("_sessions"))
 
+    tagged = rows.join(per_chunk, [key, "_chunk"]).withColumn(
+        "_session", F.element_at(F.col("_sessions"), F.col("_local")))
     aggs = [
-        F.min("_start").alias("session_start"),
-        F.max("_end").alias("session_end"),
-        F.sum("_n").cast("long").alias("n_rows"),
+        F.min(ts).alias("session_start"),
+        F.max(ts).alias("session_end"),
+        F.count(F.lit(1)).alias("n_rows"),
     ]
     if size_col:
-        aggs.append(F.sum("_size").cast("long").alias("total_size"))
-    sessions = local.groupBy(key, "_session").agg(*aggs)
-
+        aggs.append(F.sum(size_col).cast("long").alias("total_size"))
     if distinct_col:
-        mapping = local.select(key, "_chunk", "_local", "_session")
-        pairs = (
-            rows.filter(F.col(distinct_col).isNotNull())
-            .select(key, "_chunk", "_local", distinct_col)
-            .distinct()
-            .join(mapping, [key, "_chunk", "_local"])
-            .select(key, "_session", distinct_col)
-            .distinct()
-        )
-        counts = pairs.groupBy(key, "_session").agg(F.count(F.lit(1)).alias("n_distinct"))
-        sessions = sessions.join(counts, [key, "_session"], "left").withColumn(
-            "n_distinct", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long")
-        )
-    return sessions.drop("_session")
+        aggs.append(F.count_distinct(distinct_col).alias("n_distinct"))
+    return tagged.groupBy(key, "_session").agg(*aggs).drop("_session")

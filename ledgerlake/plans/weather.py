@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
-from ledgerlake.functions.parse import strict_date
+from ledgerlake.operators.cleaning import (
+    attach_group_means,
+    filter_year,
+    group_means,
+    impute_group_mean,
+    parse_dates,
+)
+from ledgerlake.operators.cleaning import year_range as date_year_range
 from ledgerlake.operators.joins import join_summary
 from ledgerlake.operators.ranking import top_k
 from ledgerlake.session import work_dir
@@ -38,7 +45,7 @@ def read_raw_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_readings(raw: DataFrame) -> DataFrame:
     """Date text to DATE (strict yyyy-MM-dd, real days only); everything else unchanged."""
-    return raw.withColumn("date", strict_date("date")).select(*READING_COLUMNS)
+    return parse_dates(raw, ["date"]).select(*READING_COLUMNS)
 
 
 def load_readings(spark: SparkSession, source_path: str, table_path_out: str) -> DataFrame:
@@ -50,28 +57,17 @@ def load_readings(spark: SparkSession, source_path: str, table_path_out: str) ->
 
 def station_means(readings: DataFrame) -> DataFrame:
     """All-time mean of each measure per station (NULL station its own row)."""
-    return readings.groupBy("station_id").agg(
-        *[F.avg(m).alias(f"mean_{m}") for m in MEASURES]
-    )
-
-
-def _known_station_means(readings: DataFrame) -> DataFrame:
-    return station_means(readings.filter(F.col("station_id").isNotNull()))
+    return group_means(readings, ["station_id"], MEASURES)
 
 
 def attach_station_means(readings: DataFrame) -> DataFrame:
     """Each reading with its station's means; the means are a checked-size summary join."""
-    joined = join_summary(readings, _known_station_means(readings), "station_id", "left")
-    return joined.select(*READING_COLUMNS, *[f"mean_{m}" for m in MEASURES])
+    return attach_group_means(readings.select(*READING_COLUMNS), ["station_id"], MEASURES)
 
 
 def impute_with_station_means(readings: DataFrame) -> DataFrame:
     """Replace each NULL measure by its station's all-time mean; NaN is a value and stays."""
-    joined = attach_station_means(readings)
-    return joined.select(
-        "station_id", "date",
-        *[F.coalesce(F.col(m), F.col(f"mean_{m}")).alias(m) for m in MEASURES],
-    )
+    return impute_group_mean(readings.select(*READING_COLUMNS), ["station_id"], MEASURES)
 
 
 def hottest_days(imputed: DataFrame, k: int = 5) -> DataFrame:
@@ -83,10 +79,7 @@ def hottest_days(imputed: DataFrame, k: int = 5) -> DataFrame:
 
 def year_range(year: F.Column | int) -> F.Column:
     """Dates from 1 January to 31 December of ``year``, as a range (prunable by statistics)."""
-    y = F.lit(year) if isinstance(year, int) else year
-    return (F.col("date") >= F.make_date(y, F.lit(1), F.lit(1))) & (
-        F.col("date") < F.make_date(y + F.lit(1), F.lit(1), F.lit(1))
-    )
+    return date_year_range("date", year)
 
 
 def latest_year(readings: DataFrame) -> F.Column:
@@ -131,7 +124,7 @@ def monthly_mean_temperature(imputed: DataFrame) -> DataFrame:
 
 
 def weather_for_year(readings: DataFrame, year: int) -> DataFrame:
-    return readings.filter(year_range(year))
+    return filter_year(readings, "date", year)
 
 
 def readings_for_year(raw: DataFrame, year: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -14,6 +16,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from ledgerlake.functions.draws import uniform_int
 from ledgerlake.operators.ranking import top_k
 from ledgerlake.operators.sessions import sessionize
 from ledgerlake.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -186,6 +189,44 @@ def approx_response_size_quantiles(logs: DataFrame) -> DataFrame:
     return approx_quantiles(logs, "response_size", RESPONSE_SIZE_QUANTILES, "response_size")
 
 
+# Path sections of generated request URLs.
+URL_SECTIONS = ["catalog", "item", "cart", "account", "search", "blog", "static", "api/v1/orders"]
+
+
+def generate_web_logs(spark: SparkSession, n: int, seed: int, as_of: dt.date,
+                      partitions: int | None = None) -> DataFrame:
+    """n repeatable synthetic log rows for a development environment.
+
+    Private IPv4 client, a time within the calendar year of ``as_of`` up to
+    that day, one of the documented methods and codes, a URL path and a size in
+    the documented range. Each value is a hash draw of (seed, column, row id),
+    so the rows are the same on any cluster layout; rows are generated on the
+    executors.
+    """
+    ids = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    start = F.make_timestamp_ntz(F.lit(as_of.year), F.lit(1), F.lit(1), F.lit(0), F.lit(0),
+                                 F.lit(0))
+    seconds = (as_of - dt.date(as_of.year, 1, 1)).days * 86400 + 86399
+
+    def pick(values, label):
+        arr = F.array(*[F.lit(v) for v in values])
+        return F.element_at(arr, uniform_int(seed, label, 1, len(values), "id").cast("int"))
+
+    return ids.select(
+        F.concat_ws(".", F.lit("192"), F.lit("168"),
+                    uniform_int(seed, "ip3", 0, 255, "id").cast("string"),
+                    uniform_int(seed, "ip4", 1, 254, "id").cast("string")).alias("ip"),
+        (start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
+                                    uniform_int(seed, "ts", 0, seconds, "id"))).alias("timestamp"),
+        pick(METHODS, "method").alias("method"),
+        F.concat(F.lit("/"), pick(URL_SECTIONS, "url"), F.lit("/"),
+                 uniform_int(seed, "url_id", 1, 50_000, "id").cast("string")).alias("url"),
+        pick(RESPONSE_CODES, "code").cast("int").alias("response_code"),
+        uniform_int(seed, "size", MIN_RESPONSE_SIZE, MAX_RESPONSE_SIZE, "id").cast("int")
+        .alias("response_size"),
+    )
+
+
 def web_log_report(logs: DataFrame) -> DataFrame:
     """The four traffic reports in one long table: report, key, value."""
     parts = [

@@ -15,14 +15,17 @@ WORD_BATCHES_SCHEMA = StructType([
 
 
 def long_strings_upper(df: DataFrame, col: str = "words", longer_than: int = 3) -> DataFrame:
-    """Per list: the words longer than ``longer_than`` characters, then upper-cased, in order.
+    """Keep the strings longer than ``longer_than`` characters, then upper-case them.
 
-    Length counts Unicode characters before upper-casing; NULL elements are
-    dropped; a NULL list stays NULL. Upper-casing follows full Unicode rules
-    (``ß`` becomes ``SS``). Runs as array expressions inside each row.
+    On an array column this works per list, keeping order and repeats; NULL
+    elements are dropped and a NULL list stays NULL. On a string column it keeps
+    the rows with a long enough value. Length counts Unicode characters before
+    upper-casing; upper-casing follows full Unicode rules (``ß`` becomes ``SS``).
     """
-    kept = F.filter(F.col(col), lambda w: w.isNotNull() & (F.length(w) > F.lit(longer_than)))
-    return df.withColumn(col, F.transform(kept, lambda w: F.upper(w)))
+    if isinstance(df.schema[col].dataType, ArrayType):
+        kept = F.filter(F.col(col), lambda w: w.isNotNull() & (F.length(w) > F.lit(longer_than)))
+        return df.withColumn(col, F.transform(kept, lambda w: F.upper(w)))
+    return df.filter(F.length(col) > F.lit(longer_than)).withColumn(col, F.upper(col))
 
 
 def run_long_strings_upper(spark, tables_dir):

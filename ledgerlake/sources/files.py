@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -112,6 +113,23 @@ def dated_csv_export(df: DataFrame, out_dir: str, run_date: str,
     return target
 
 
+def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read CSV files with a header; without ``schema`` the types are inferred.
+
+    Inference costs an extra pass over the files, so production loads should
+    declare the schema.
+    """
+    reader = spark.read.option("header", "true").options(**CSV_TEXT_OPTIONS)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)
+
+
+def text_report_sink(df: DataFrame, path: str, sep: str = "\t") -> None:
+    """Append ``df`` as text lines (fields joined by ``sep``, NULL written as empty)."""
+    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+    df.select(line.alias("value")).write.mode("append").text(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType,
              options: dict[str, str] | None = None) -> DataFrame:
     """Read CSV with a header and a declared schema (no inference pass)."""
@@ -151,6 +169,12 @@ def write_utf16_csv(df: DataFrame, path: str, byte_order_mark: bool = False,
         writer.csv(path)
 
 
-def read_utf16_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the register's source format with a declared schema, with or without a mark."""
-    return read_csv(spark, path, schema, UTF16_CSV_OPTIONS)
+def read_utf16_csv(spark: SparkSession, path: str, schema: StructType,
+                   encoding: str = "UTF-16LE") -> DataFrame:
+    """Read multi-line CSV in ``encoding`` with a declared schema, with or without a mark.
+
+    A multi-line CSV file cannot be split, so each file is read by one task;
+    parallelism comes from the number of files. Convert such sources to Parquet
+    once and run the jobs on the Parquet copy.
+    """
+    return read_csv(spark, path, schema, {**UTF16_CSV_OPTIONS, "encoding": encoding})

@@ -91,3 +91,23 @@ def test_shortest_decimal_text(spark):
     got = [r[0] for r in df.select(shortest_decimal_text(F.col("x"))).collect()]
     assert got == ["48620914.0", "23.5", "0.0001", "0.30000000000000004", "1234567.0",
                    "12345678.9", "-50000000.0", "0.0"]
+
+
+def test_embedded_json_scan_over_text_files(spark, tmp_path):
+    from ledgerlake.sources.embedded_json import embedded_json_scan
+    # A made-up purchase file in its text form.
+    (tmp_path / "a.txt").write_text(
+        '[\n{"item": "x", "category": "c", "price": 2.0, "quantity": 1},\n'
+        '{"item": "y", "category": "c", "price": 3.0, "quantity": 2}\n]\n')
+    recs = embedded_json_scan(spark, str(tmp_path), P.PURCHASE_FIELDS)
+    got = [(r["item"], r["quantity"]) for r in recs.orderBy("file_name", "seq").collect()]
+    assert got == [("x", 1), ("y", 2)]
+
+
+def test_csv_scan_infers_or_uses_schema(spark, tmp_path):
+    from ledgerlake.sources.files import csv_scan
+    (tmp_path / "t.csv").write_text("a,b\n1,x\n2,y\n")
+    inferred = csv_scan(spark, str(tmp_path / "t.csv"))
+    assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "string"]
+    declared = csv_scan(spark, str(tmp_path / "t.csv"), P.PURCHASE_LINES_SCHEMA)
+    assert declared.count() == 2

@@ -86,3 +86,19 @@ def test_load_rerun_replaces_days(spark, tables_dir, tmp_path):
     second = W.load_web_logs(spark, src, str(tmp_path / "logs"))
     assert second.count() == first
     assert second.filter(F.col("date").isNull()).count() == 0
+
+
+def test_generated_logs_follow_domains_and_repeat(spark):
+    import datetime as dt
+    as_of = dt.date(2024, 6, 30)
+    a = W.generate_web_logs(spark, 2000, seed=3, as_of=as_of)
+    b = W.generate_web_logs(spark, 2000, seed=3, as_of=as_of, partitions=5)
+    assert [(f.name, f.dataType) for f in a.schema.fields] == [
+        (f.name, f.dataType) for f in W.WEB_LOG_SCHEMA.fields]
+    rows = a.collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, b.collect()))
+    assert len(rows) == 2000
+    assert W.web_logs_validation(a).count() == 0
+    for r in rows:
+        assert dt.datetime(2024, 1, 1) <= r["timestamp"] < dt.datetime(2024, 7, 1)
+        assert r["ip"].startswith("192.168.")

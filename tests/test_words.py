@@ -23,3 +23,9 @@ def test_edge_words(spark):
     got = {r["batch_id"]: r["words"] for r in long_strings_upper(df).collect()}
     assert got == {1: ["APPLE", "BANANA", "ELEPHANT", "KIWI", "STRASSE", "🙂🙂🙂🙂"],
                    2: None, 3: [], 4: ["    "]}
+
+
+def test_string_column_form(spark):
+    df = spark.createDataFrame([("apple",), ("fig",), (None,), ("straße",)], "value string")
+    got = [r[0] for r in long_strings_upper(df, "value").collect()]
+    assert got == ["APPLE", "STRASSE"]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlake.operators.latest import latest_per_key
+from ledgerlake.plans import housing as H
 from ledgerlake.operators.ranking import top_k
 from ledgerlake.plans.housing import (
     HOUSE_COLUMNS,
@@ -272,11 +273,6 @@ def run_housing_daily_run(spark, tables_dir):
 
 # Reference SQL (DuckDB) over the raw table ``houses``.
 
-def _housing_sql():
-    from ledgerlake.plans import housing as H
-    return H
-
-
 HOUSES_CSV_ROUNDTRIP_SQL = """
 SELECT CAST(house_id AS VARCHAR) AS house_id, CAST(latitude AS VARCHAR) AS latitude,
        CAST(longitude AS VARCHAR) AS longitude, NULLIF(maintenance_year, '') AS maintenance_year,
@@ -287,7 +283,7 @@ FROM houses
 """
 
 HOUSES_QUARANTINE_SQL = f"""
-WITH t AS ({_housing_sql().HOUSES_TYPED_SQL}),
+WITH t AS ({H.HOUSES_TYPED_SQL}),
 r AS (SELECT row_number() OVER () AS rn, * FROM houses),
 tr AS (SELECT row_number() OVER () AS rn, * FROM t)
 SELECT r.house_id, r.latitude, r.longitude, r.maintenance_year, r.square, r.population, r.region,
@@ -310,28 +306,28 @@ WHERE tr.house_id IS NULL OR tr.latitude IS NULL OR tr.longitude IS NULL
    OR tr.description IS NULL OR isnan(tr.latitude) OR isnan(tr.longitude) OR isnan(tr.square)
 """
 
-HOUSING_LOAD_SQL = _housing_sql().HOUSES_CLEAN_SQL
+HOUSING_LOAD_SQL = H.HOUSES_CLEAN_SQL
 
-HOUSES_SORTED_TABLE_SQL = _housing_sql().HOUSES_CLEAN_SQL
+HOUSES_SORTED_TABLE_SQL = H.HOUSES_CLEAN_SQL
 
 HOUSING_MARTS_SQL = f"""
 SELECT 'avg_year' AS mart, CAST(NULL AS VARCHAR) AS key, average_year AS value,
        CAST(NULL AS DOUBLE) AS value2
-FROM ({_housing_sql().AVERAGE_BUILD_YEAR_SQL}) a
+FROM ({H.AVERAGE_BUILD_YEAR_SQL}) a
 UNION ALL
-SELECT 'median_year', NULL, median_year, NULL FROM ({_housing_sql().MEDIAN_BUILD_YEAR_SQL}) m
+SELECT 'median_year', NULL, median_year, NULL FROM ({H.MEDIAN_BUILD_YEAR_SQL}) m
 UNION ALL
 SELECT 'top_regions', region, CAST(count_object AS DOUBLE), NULL
-FROM ({_housing_sql().TOP_REGIONS_SQL}) r
+FROM ({H.TOP_REGIONS_SQL}) r
 UNION ALL
 SELECT 'top_cities', locality_name, CAST(count_object AS DOUBLE), NULL
-FROM ({_housing_sql().TOP_CITIES_SQL}) c
+FROM ({H.TOP_CITIES_SQL}) c
 UNION ALL
 SELECT 'buildings_max_min', region, max_square, min_square
-FROM ({_housing_sql().AREA_RANGE_BY_REGION_SQL}) x
+FROM ({H.AREA_RANGE_BY_REGION_SQL}) x
 UNION ALL
 SELECT 'building_in_yer', CAST(decade AS VARCHAR), CAST(count_description AS DOUBLE), NULL
-FROM ({_housing_sql().BUILDINGS_BY_DECADE_SQL}) d
+FROM ({H.BUILDINGS_BY_DECADE_SQL}) d
 """
 
 HOUSING_DAILY_RUN_SQL = HOUSING_MARTS_SQL

@@ -15,7 +15,12 @@ from ledgerlake.plans.weather import RAW_WEATHER_SCHEMA
 from ledgerlake.plans.weblogs import WEB_LOG_SCHEMA
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import table_path
-from ledgerlake.streaming.running import file_stream, run_to_end, running_totals
+from ledgerlake.streaming.running import (
+    file_stream,
+    run_to_end,
+    running_totals,
+    start_with_state,
+)
 
 
 def start_bytes_by_day(spark: SparkSession, source: str, result: str, checkpoint: str,
@@ -87,7 +92,7 @@ def start_hourly_watermark(spark: SparkSession, source: str, result: str, checkp
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state(writer, spark)
 
 
 def _run(spark: SparkSession, tables_dir: str, table: str, start, job: str) -> DataFrame:

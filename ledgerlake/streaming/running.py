@@ -9,9 +9,10 @@ set for the running totals: a late row still adds to its group, however late.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerlake.sources.files import is_file
@@ -39,9 +40,33 @@ def _replace_result(result_path: str):
     return write
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start stateful queries with ``n`` state partitions (default: the cluster's parallelism).
+
+    The number of state partitions of a stateful query is fixed by the shuffle
+    partition setting when its checkpoint is created; it is set only while the
+    query starts and restored afterwards.
+    """
+    n = n or spark.sparkContext.defaultParallelism
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def start_with_state(writer: DataStreamWriter, spark: SparkSession,
+                     n_state_partitions: int | None = None) -> StreamingQuery:
+    with state_partitions(spark, n_state_partitions):
+        return writer.start()
+
+
 def running_totals(stream: DataFrame, keys: Sequence[Column | str], aggs: Sequence[Column],
                    result_path: str, checkpoint_path: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True,
+                   n_state_partitions: int | None = None) -> StreamingQuery:
     """Start a query keeping ``aggs`` per ``keys`` up to date in the table at ``result_path``.
 
     The result table is rewritten after every micro-batch with all groups.
@@ -55,7 +80,7 @@ def running_totals(stream: DataFrame, keys: Sequence[Column | str], aggs: Sequen
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state(writer, stream.sparkSession, n_state_partitions)
 
 
 def run_to_end(query: StreamingQuery) -> None:

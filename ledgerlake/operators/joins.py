@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Summaries up to this many rows are broadcast; larger ones use a shuffle join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column,

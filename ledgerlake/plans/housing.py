@@ -116,13 +116,14 @@ def area_range_by_region(clean: DataFrame) -> DataFrame:
     )
 
 
-def decade_of(year: F.Column) -> F.Column:
-    """Year minus its remainder mod 10, the remainder taking the year's sign."""
-    return (year - year % F.lit(10)).cast("int")
+def decade_of(year: F.Column, width: int = 10) -> F.Column:
+    """Year minus its remainder mod ``width``, the remainder taking the year's sign."""
+    return (year - year % F.lit(width)).cast("int")
 
 
-def buildings_by_decade(clean: DataFrame) -> DataFrame:
-    return clean.groupBy(decade_of(F.col("maintenance_year")).alias("decade")).agg(
+def buildings_by_decade(clean: DataFrame, width: int = 10) -> DataFrame:
+    """Buildings (non-NULL descriptions) per bucket of ``width`` years of construction."""
+    return clean.groupBy(decade_of(F.col("maintenance_year"), width).alias("decade")).agg(
         F.count("description").alias("count_description")
     )
 

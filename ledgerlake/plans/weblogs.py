@@ -146,12 +146,12 @@ def load_web_logs(spark: SparkSession, source_path: str, table_path: str) -> Dat
     The logs are read with their declared schema (no inference pass).
     """
     logs = spark.read.schema(WEB_LOG_SCHEMA).parquet(source_path)
-    # Ranges of (day, time) give each task a few consecutive days, so the
-    # table gets about one file per day instead of one per task and day;
-    # the time inside the key lets a very busy day spread over several tasks.
+    # Rebalancing by day gives about one file per day instead of one per task
+    # and day; adaptive execution splits an oversized (very busy) day over
+    # several tasks and merges small ones, without a sampling pass over the input.
     (
         with_day_and_validity(logs)
-        .repartitionByRange("date", "timestamp")
+        .hint("rebalance", "date")
         .sortWithinPartitions("date", "timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -85,7 +85,7 @@ def top_authors_by_revenue(library: DataFrame, k: int = 5) -> DataFrame:
 
 
 def author_summary(library: DataFrame) -> DataFrame:
-    """Per author: books, titled books, distinct genres, first and last publication, list-price total."""
+    """Per author: books, titled books, genres, first and last publication, list-price total."""
     return library.groupBy("author_id", "name").agg(
         F.count(F.lit(1)).alias("n_books"),
         F.count("title").alias("n_titled"),

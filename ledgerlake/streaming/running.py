@@ -20,7 +20,10 @@ from ledgerlake.sources.files import is_file
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files under ``path`` (a folder, a glob or one file) as a stream with a declared schema."""
+    """Parquet files under ``path`` (a folder, a glob or one file) as a stream.
+
+    The schema is declared, so no file is read to infer it.
+    """
     reader = spark.readStream.schema(schema)
     if is_file(spark, path):
         # A single file is named by a glob matching exactly it; the file source

@@ -57,23 +57,13 @@ def test_quarantine_partitions_rows(spark, tables_dir):
     assert rejected.filter(F.col("reason") == "").count() == 0
 
 
-def _latest_sql(path):
-    return f"""
-    WITH t AS ({H.HOUSES_TYPED_SQL.replace('FROM houses', f"FROM read_parquet('{path}')")}),
-    c AS (SELECT * FROM ({H.HOUSES_CLEAN_SQL.replace(H.HOUSES_TYPED_SQL, 'SELECT * FROM t')}))
-    SELECT * EXCLUDE (file_row_number) FROM (
-      SELECT *, row_number() OVER (PARTITION BY house_id ORDER BY file_row_number DESC) AS rk
-      FROM c) WHERE rk = 1
-    """
-
-
 def test_upsert_latest_wins_and_is_idempotent(spark, tables_dir, tmp_path):
     src = table_path(tables_dir, "houses")
     con = duckdb.connect()
     typed = H.HOUSES_TYPED_SQL.replace(
-        "FROM houses", f"FROM read_parquet('{src}', file_row_number=true)"
-    ).replace("  SELECT *,", "  SELECT *,", 1)
-    typed = typed.replace("SELECT house_id, latitude,", "SELECT file_row_number, house_id, latitude,", 1)
+        "FROM houses", f"FROM read_parquet('{src}', file_row_number=true)")
+    typed = typed.replace("SELECT house_id, latitude,",
+                          "SELECT file_row_number, house_id, latitude,", 1)
     clean = f"""SELECT * FROM ({typed}) t WHERE house_id IS NOT NULL AND latitude IS NOT NULL
       AND longitude IS NOT NULL AND maintenance_year IS NOT NULL AND square IS NOT NULL
       AND population IS NOT NULL AND region IS NOT NULL AND locality_name IS NOT NULL

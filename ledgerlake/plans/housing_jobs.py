@@ -172,20 +172,27 @@ def _marts(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def housing_marts(spark: SparkSession, clean_path: str, out_dir: str) -> DataFrame:
-    """Build and replace the six summary tables; return them together in long form.
+def build_marts(clean: DataFrame, out_dir: str) -> DataFrame:
+    """Build and replace the six summary tables from clean rows; return them in long form.
 
-    The figures come from one parallel aggregation; each small summary is then
-    brought into one task and written as one file ordered by its first column.
+    The figures come from one parallel aggregation over the clean rows; each
+    small summary is then written as one file ordered by its first column.
     """
-    clean = spark.read.parquet(clean_path)
+    spark = clean.sparkSession
     for name, mart in _marts(clean).items():
         first = mart.columns[0]
-        mart.repartition(1).sortWithinPartitions(first).write.mode("overwrite").parquet(
+        # The marts are cut from the small checkpointed summary, so gathering
+        # one into a single task needs no shuffle.
+        mart.coalesce(1).sortWithinPartitions(first).write.mode("overwrite").parquet(
             f"{out_dir}/{name}")
     return read_marts_long(spark, out_dir)
 
 
+def housing_marts(spark: SparkSession, clean_path: str, out_dir: str) -> DataFrame:
+    """The six summary tables built from the clean houses table at ``clean_path``."""
+    return build_marts(spark.read.parquet(clean_path), out_dir)
+
+
 def read_marts_long(spark: SparkSession, out_dir: str) -> DataFrame:
     """The six written summary tables as rows of (mart, key, value, value2)."""
     def part(name: str, key: F.Column, value: str, value2: str | None = None) -> DataFrame:
@@ -260,10 +267,8 @@ def run_housing_load(spark, tables_dir):
 
 
 def run_housing_marts(spark, tables_dir):
-    base = work_dir(spark, "housing_marts")
     raw = spark.read.schema(RAW_HOUSES_SCHEMA).parquet(table_path(tables_dir, "houses"))
-    clean_houses(type_houses(raw)).write.mode("overwrite").parquet(f"{base}/clean_houses")
-    return housing_marts(spark, f"{base}/clean_houses", f"{base}/marts")
+    return build_marts(clean_houses(type_houses(raw)), work_dir(spark, "housing_marts"))
 
 
 def run_housing_daily_run(spark, tables_dir):

@@ -44,9 +44,14 @@ def read_register(spark: SparkSession, source_path: str) -> DataFrame:
 
 
 def csv_roundtrip(spark: SparkSession, raw: DataFrame, path: str,
-                  byte_order_mark: bool) -> DataFrame:
-    """Write the register in its UTF-16LE CSV source format and read it back as text."""
-    write_utf16_csv(raw, path, byte_order_mark=byte_order_mark)
+                  byte_order_mark: bool, single_file: bool = False) -> DataFrame:
+    """Write the register in its UTF-16LE CSV source format and read it back as text.
+
+    By default the register is written as a folder of CSV parts in parallel,
+    each part with its header (and mark); multi-line CSV cannot be split, so
+    the read-back gets its parallelism from the number of parts.
+    """
+    write_utf16_csv(raw, path, byte_order_mark=byte_order_mark, single_file=single_file)
     return read_utf16_csv(spark, path, TEXT_HOUSES_SCHEMA)
 
 

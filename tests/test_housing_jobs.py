@@ -28,7 +28,8 @@ def test_matches_reference_sql(spark, tables_dir, duck_by_dir, run, sql):
 
 def test_csv_roundtrip_without_mark(spark, tables_dir, duck_by_dir, tmp_path):
     raw = J.read_register(spark, table_path(tables_dir, "houses"))
-    back = J.csv_roundtrip(spark, raw, str(tmp_path / "plain.csv"), byte_order_mark=False)
+    back = J.csv_roundtrip(spark, raw, str(tmp_path / "plain.csv"), byte_order_mark=False,
+                           single_file=True)
     with open(tmp_path / "plain.csv", "rb") as f:
         assert f.read(2) != b"\xff\xfe"
     assert_same(back, duck_by_dir(tables_dir), J.HOUSES_CSV_ROUNDTRIP_SQL)
@@ -40,9 +41,12 @@ def test_csv_roundtrip_mark_and_hard_text(spark, tmp_path):
              'ул. "Ленина", 5', "line one\nline two"),
             (2, None, None, None, "", "n/a", "Край ", None, None, None)]
     raw = spark.createDataFrame(rows, H.RAW_HOUSES_SCHEMA)
-    back = J.csv_roundtrip(spark, raw, str(tmp_path / "bom.csv"), byte_order_mark=True)
-    with open(tmp_path / "bom.csv", "rb") as f:
-        assert f.read(2) == b"\xff\xfe"
+    back = J.csv_roundtrip(spark, raw.repartition(2), str(tmp_path / "bom"), byte_order_mark=True)
+    parts = glob.glob(str(tmp_path / "bom" / "part-*"))
+    assert parts
+    for part in parts:
+        with open(part, "rb") as f:
+            assert f.read(2) == b"\xff\xfe"
     got = sorted((tuple(r) for r in back.collect()), key=lambda r: r[0])
     assert got[0] == ("1", "55.5", "37.25", "1953.0", "585.60", "5", "Тверская область", "Тверь",
                       'ул. "Ленина", 5', "line one\nline two")

@@ -111,3 +111,20 @@ def test_csv_scan_infers_or_uses_schema(spark, tmp_path):
     assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "string"]
     declared = csv_scan(spark, str(tmp_path / "t.csv"), P.PURCHASE_LINES_SCHEMA)
     assert declared.count() == 2
+
+
+def test_text_lines_keep_file_order_across_splits(spark, tmp_path):
+    from ledgerlake.sources.embedded_json import read_text_lines
+    (tmp_path / "big.txt").write_text("".join(f"line {i:05d}\n" for i in range(20000)))
+    (tmp_path / "small.txt").write_text("a\nb\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = read_text_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 4
+        rows = lines.orderBy("file_name", "seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = [r["line"] for r in rows if r["file_name"].endswith("big.txt")]
+    assert big == [f"line {i:05d}" for i in range(20000)]
+    assert [r["line"] for r in rows if r["file_name"].endswith("small.txt")] == ["a", "b"]

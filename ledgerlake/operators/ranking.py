@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import checkpoint_root
+from ledgerlake.session import checkpointed
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
@@ -40,14 +40,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     re-reads the files instead of re-sampling.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    tagged = (
+    tagged = checkpointed(
         ranged.withColumn("_rowid", F.monotonically_increasing_id())
         .withColumn("_range", F.shiftright(F.col("_rowid"), 33))
         .withColumn("_local", F.col("_rowid") - F.shiftleft(F.col("_range"), 33))
-    ).checkpoint(eager=True)
+    )
     sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -26,7 +26,7 @@ from ledgerlake.plans.housing import (
     type_houses,
     typed_columns,
 )
-from ledgerlake.session import work_dir
+from ledgerlake.session import checkpointed, work_dir
 from ledgerlake.sources.files import path_exists, read_utf16_csv, write_utf16_csv
 from ledgerlake.sources.tables import merge_into_table, table_path, write_sorted_table
 
@@ -152,7 +152,7 @@ def housing_summaries(clean: DataFrame) -> DataFrame:
 
 def _marts(clean: DataFrame) -> dict[str, DataFrame]:
     """The six summary tables, cut from one checkpointed aggregation."""
-    figures = housing_summaries(clean).checkpoint(eager=True)
+    figures = checkpointed(housing_summaries(clean))
 
     def kind(k: str) -> DataFrame:
         return figures.filter(F.col("kind") == k)

@@ -20,7 +20,7 @@ from ledgerlake.functions.draws import uniform_int
 from ledgerlake.operators.ranking import top_k
 from ledgerlake.operators.sessions import sessionize
 from ledgerlake.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from ledgerlake.session import work_dir
+from ledgerlake.session import checkpointed, work_dir
 from ledgerlake.sources.tables import read_table
 
 LOG_COLUMNS = ["ip", "timestamp", "method", "url", "response_code", "response_size"]
@@ -227,26 +227,49 @@ def generate_web_logs(spark: SparkSession, n: int, seed: int, as_of: dt.date,
     )
 
 
+def traffic_figures(logs: DataFrame) -> DataFrame:
+    """The figures of the four traffic reports from one scan and one aggregation.
+
+    Each row is fanned out to (report, key) pairs: its client, its method, its
+    day and the whole log. One aggregation with map-side partials counts
+    methods, 404 answers and bytes per pair.
+    """
+    keys = F.array(
+        F.struct(F.lit("top_ips").alias("report"), F.col("ip").alias("key")),
+        F.struct(F.lit("requests_by_method").alias("report"), F.col("method").alias("key")),
+        F.struct(F.lit("status_404").alias("report"), F.lit(None).cast("string").alias("key")),
+        F.struct(F.lit("bytes_by_day").alias("report"),
+                 F.date_format(day_of(), "yyyy-MM-dd").alias("key")),
+    )
+    fanned = logs.select(F.inline(keys), "method", "response_code", "response_size")
+    return fanned.groupBy("report", "key").agg(
+        F.count("method").alias("n_method"),
+        F.count_if(F.col("response_code") == 404).alias("n_404"),
+        F.sum("response_size").cast("long").alias("n_bytes"),
+    )
+
+
 def web_log_report(logs: DataFrame) -> DataFrame:
-    """The four traffic reports in one long table: report, key, value."""
-    parts = [
-        top_ips(logs).select(F.lit("top_ips").alias("report"), F.col("ip").alias("key"),
-                             F.col("request_count").alias("value")),
-        requests_by_method(logs).select(F.lit("requests_by_method").alias("report"),
-                                        F.col("method").alias("key"),
-                                        F.col("method_count").alias("value")),
-        status_count(logs, 404).select(F.lit("status_404").alias("report"),
-                                       F.lit(None).cast("string").alias("key"),
-                                       F.col("n_requests").alias("value")),
-        logs.groupBy(day_of().alias("date"))
-        .agg(F.sum("response_size").cast("long").alias("total"))
-        .select(F.lit("bytes_by_day").alias("report"),
-                F.date_format("date", "yyyy-MM-dd").alias("key"),
-                F.col("total").alias("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """The four traffic reports in one long table: report, key, value.
+
+    The figures are aggregated once and checkpointed (one row per client, method
+    and day plus one); the busiest clients are a top-k over the client rows.
+    """
+    figures = checkpointed(traffic_figures(logs))
+
+    def part(report: str, value: str) -> DataFrame:
+        return figures.filter(F.col("report") == report).select(
+            "report", "key", F.col(value).alias("value"))
+
+    busiest = top_k(
+        figures.filter(F.col("report") == "top_ips").select("report", "key", "n_method"),
+        10, [F.col("n_method").desc(), F.col("key").asc()],
+    ).select("report", "key", F.col("n_method").alias("value"))
+    out = (
+        busiest.unionByName(part("requests_by_method", "n_method"))
+        .unionByName(part("status_404", "n_404"))
+        .unionByName(part("bytes_by_day", "n_bytes"))
+    )
     return out.select("report", "key", F.col("value").cast("long"))
 
 

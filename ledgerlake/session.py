@@ -62,3 +62,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, "ledgerlake-work", f"{job}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def checkpointed(df):
+    """``df`` written once to the checkpoint folder, with its lineage cut.
+
+    Used where a result is read by several later steps or must not be
+    recomputed differently after an executor loss.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

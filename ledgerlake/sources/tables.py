@@ -59,15 +59,14 @@ def merge_into_table(updates: DataFrame, path: str, key: str) -> None:
     leaves the same rows. The merged rows are checkpointed before the table is
     rewritten, so the rewrite never reads the files it replaces.
     """
-    from ledgerlake.session import checkpoint_root
+    from ledgerlake.session import checkpointed
     from ledgerlake.sources.files import path_exists
 
     spark = updates.sparkSession
-    checkpoint_root(spark)
     if path_exists(spark, path):
         current = spark.read.schema(updates.schema).parquet(path)
         kept = current.join(updates.select(key), key, "left_anti")
         merged = kept.unionByName(updates)
     else:
         merged = updates
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    checkpointed(merged).write.mode("overwrite").parquet(path)

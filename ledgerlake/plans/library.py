@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from ledgerlake.functions.parse import strict_date
 from ledgerlake.operators.joins import join_summary
 from ledgerlake.operators.ranking import number_rows, top_k
+from ledgerlake.session import checkpointed
 from ledgerlake.sources.tables import read_table
 
 AUTHORS_SCHEMA = StructType([
@@ -108,21 +109,47 @@ def orphan_books(authors: DataFrame, books: DataFrame) -> DataFrame:
         unknown.select(*cols, F.lit("unknown_author").alias("reason")))
 
 
-def library_report(library: DataFrame) -> DataFrame:
-    """The library job in long form: report, key, value."""
-    top = top_authors_by_revenue(library).select(
-        F.lit("top_authors").alias("report"), F.col("author_id").cast("string").alias("key"),
-        F.col("total_price").alias("value"))
-    genre = library.groupBy("genre").agg(F.count("title").alias("n")).select(
-        F.lit("books_by_genre").alias("report"), F.col("genre").alias("key"),
-        F.col("n").cast("double").alias("value"))
-    avg = library.groupBy("author_id").agg(F.avg("price").alias("p")).select(
-        F.lit("avg_price_by_author").alias("report"), F.col("author_id").cast("string").alias("key"),
-        F.col("p").alias("value"))
-    since = published_since(library, 2000).select(
-        F.lit("books_since_2000").alias("report"), F.col("book_id").cast("string").alias("key"),
-        F.col("price").alias("value"))
-    return top.unionByName(genre).unionByName(avg).unionByName(since)
+def catalogue_figures(library: DataFrame) -> DataFrame:
+    """Per-author and per-genre figures of the library report from one aggregation.
+
+    Each joined row is fanned out to its author and its genre; one aggregation
+    with map-side partials gives list-price totals and means per author and
+    titled books per genre.
+    """
+    keys = F.array(
+        F.struct(F.lit("author").alias("kind"), F.col("author_id").cast("string").alias("key"),
+                 F.col("author_id").alias("author_id")),
+        F.struct(F.lit("genre").alias("kind"), F.col("genre").alias("key"),
+                 F.lit(None).cast("long").alias("author_id")),
+    )
+    fanned = library.select(F.inline(keys), "title", "price")
+    return fanned.groupBy("kind", "key", "author_id").agg(
+        F.sum("price").alias("total_price"),
+        F.avg("price").alias("avg_price"),
+        F.count("title").alias("n_titled"),
+    )
+
+
+def library_report(library: DataFrame, k: int = 5, since: int = 2000) -> DataFrame:
+    """The library job in long form: report, key, value.
+
+    The author and genre figures are aggregated once and checkpointed; the
+    books since ``since`` are a filter over the joined rows.
+    """
+    figures = checkpointed(catalogue_figures(library))
+    authors = figures.filter(F.col("kind") == "author")
+    top = top_k(authors.select("key", "author_id", "total_price"), k,
+                [F.col("total_price").desc_nulls_last(), F.col("author_id").asc()]).select(
+        F.lit("top_authors").alias("report"), "key", F.col("total_price").alias("value"))
+    genre = figures.filter(F.col("kind") == "genre").select(
+        F.lit("books_by_genre").alias("report"), "key",
+        F.col("n_titled").cast("double").alias("value"))
+    avg = authors.select(F.lit("avg_price_by_author").alias("report"), "key",
+                         F.col("avg_price").alias("value"))
+    recent = published_since(library, since).select(
+        F.lit(f"books_since_{since}").alias("report"),
+        F.col("book_id").cast("string").alias("key"), F.col("price").alias("value"))
+    return top.unionByName(genre).unionByName(avg).unionByName(recent)
 
 
 # Runners over a folder of tables.

@@ -16,7 +16,7 @@ from ledgerlake.operators.cleaning import (
 from ledgerlake.operators.cleaning import year_range as date_year_range
 from ledgerlake.operators.joins import join_summary
 from ledgerlake.operators.ranking import top_k
-from ledgerlake.session import work_dir
+from ledgerlake.session import checkpointed, work_dir
 from ledgerlake.sources.tables import read_table, table_path
 
 MEASURES = ["temperature", "precipitation", "wind_speed"]
@@ -178,18 +178,44 @@ def weather_trend(imputed: DataFrame) -> DataFrame:
     )
 
 
+def weather_figures(imputed: DataFrame) -> DataFrame:
+    """Monthly mean temperatures and precipitation per (station, year) from one aggregation."""
+    keys = F.array(
+        F.struct(F.lit("month").alias("kind"), F.month("date").alias("month"),
+                 F.lit(None).cast("string").alias("station"), F.lit(None).cast("int").alias("year")),
+        F.struct(F.lit("station_year").alias("kind"), F.lit(None).cast("int").alias("month"),
+                 F.col("station_id").alias("station"), F.year("date").alias("year")),
+    )
+    fanned = imputed.select(F.inline(keys), "temperature", "precipitation")
+    return fanned.groupBy("kind", "month", "station", "year").agg(
+        F.avg("temperature").alias("avg_temperature"),
+        F.sum("precipitation").alias("total_precipitation"),
+    )
+
+
 def weather_report(readings: DataFrame) -> DataFrame:
-    """The weather job in long form: hottest readings, wettest station, monthly means."""
+    """The weather job in long form: hottest readings, wettest station, monthly means.
+
+    Monthly means and yearly station totals come from one aggregation over the
+    filled readings, checkpointed; the latest year is read from those totals.
+    The hottest readings are a top-k over the filled readings.
+    """
     imputed = impute_with_station_means(readings)
+    figures = checkpointed(weather_figures(imputed))
     hot = hottest_days(imputed).select(
         F.lit("hottest_days").alias("report"), F.col("rank"),
         F.date_format("date", "yyyy-MM-dd").alias("key"), F.col("temperature").alias("value"),
     )
-    wet = wettest_station(imputed, dates_from=readings).select(
-        F.lit("wettest_station").alias("report"), F.lit(None).cast("int").alias("rank"),
-        F.col("station_id").alias("key"), F.col("total_precipitation").alias("value"),
+    yearly = figures.filter((F.col("kind") == "station_year") & F.col("year").isNotNull())
+    latest = yearly.select(F.max("year")).scalar()
+    wet = (
+        yearly.filter(F.col("year") == latest)
+        .select(F.col("station").alias("station_id"), "total_precipitation")
+        .orderBy(*_wettest_order()).limit(1)
+        .select(F.lit("wettest_station").alias("report"), F.lit(None).cast("int").alias("rank"),
+                F.col("station_id").alias("key"), F.col("total_precipitation").alias("value"))
     )
-    monthly = monthly_mean_temperature(imputed).select(
+    monthly = figures.filter(F.col("kind") == "month").select(
         F.lit("monthly_mean_temperature").alias("report"), F.lit(None).cast("int").alias("rank"),
         F.col("month").cast("string").alias("key"), F.col("avg_temperature").alias("value"),
     )

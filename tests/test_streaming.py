@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from ledgerlake.plans.weather import RAW_WEATHER_SCHEMA
 from ledgerlake.plans.weblogs import WEB_LOG_SCHEMA
 from ledgerlake.streaming import reports as R
 from ledgerlake.streaming.running import run_to_end
@@ -20,17 +21,27 @@ def test_final_state_matches_batch(spark, tables_dir, duck_by_dir, run, sql):
     assert_same(run(spark, tables_dir), duck_by_dir(tables_dir), sql)
 
 
-def test_restart_does_not_double_count(spark, tables_dir, duck_by_dir, tmp_path):
-    logs = spark.read.schema(WEB_LOG_SCHEMA).parquet(f"{tables_dir}/web_logs.parquet")
-    parts = logs.randomSplit([0.5, 0.3, 0.2], seed=1)
+RESTARTS = [
+    ("web_logs", WEB_LOG_SCHEMA, R.start_bytes_by_day, R.STREAM_BYTES_BY_DAY_SQL),
+    ("web_logs", WEB_LOG_SCHEMA, R.start_status_counts, R.STREAM_STATUS_COUNTS_SQL),
+    ("web_logs", WEB_LOG_SCHEMA, R.start_ip_counts, R.STREAM_IP_COUNTS_SQL),
+    ("weather", RAW_WEATHER_SCHEMA, R.start_station_totals, R.STREAM_STATION_TOTALS_SQL),
+]
+
+
+@pytest.mark.parametrize("table,schema,start,sql", RESTARTS, ids=[r[2].__name__ for r in RESTARTS])
+def test_restart_does_not_double_count(spark, tables_dir, duck_by_dir, tmp_path, table, schema,
+                                       start, sql):
+    rows = spark.read.schema(schema).parquet(f"{tables_dir}/{table}.parquet")
+    parts = rows.randomSplit([0.5, 0.3, 0.2], seed=1)
     landing, result, ckpt = (str(tmp_path / n) for n in ("landing", "result", "ckpt"))
     parts[0].write.mode("append").parquet(landing)
-    run_to_end(R.start_bytes_by_day(spark, landing, result, ckpt, max_files_per_trigger=1))
+    run_to_end(start(spark, landing, result, ckpt, max_files_per_trigger=1))
     parts[1].write.mode("append").parquet(landing)
     parts[2].write.mode("append").parquet(landing)
-    run_to_end(R.start_bytes_by_day(spark, landing, result, ckpt, max_files_per_trigger=1))
-    run_to_end(R.start_bytes_by_day(spark, landing, result, ckpt))
-    assert_same(spark.read.parquet(result), duck_by_dir(tables_dir), R.STREAM_BYTES_BY_DAY_SQL)
+    run_to_end(start(spark, landing, result, ckpt, max_files_per_trigger=1))
+    run_to_end(start(spark, landing, result, ckpt))
+    assert_same(spark.read.parquet(result), duck_by_dir(tables_dir), sql)
 
 
 def test_hourly_watermark_drops_late_rows(spark, tmp_path):

@@ -46,7 +46,8 @@ def decimal_text(c: Column | str) -> Column:
 
 
 def is_finite(d: Column) -> Column:
-    return ~F.isnan(d) & (d < F.lit(float("inf"))) & (d > F.lit(float("-inf")))
+    """True for finite numbers; Spark orders NaN above every number, so NaN fails too."""
+    return F.abs(d) < F.lit(float("inf"))
 
 
 def text_to_int(c: Column | str) -> Column:

@@ -319,7 +319,7 @@ def run_null_rate_audit(spark, tables_dir):
     return houses_null_rate_audit(read_raw_houses(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the reports above, over the raw table ``houses``.
+# The same results stated in DuckDB SQL, for the reports above, over the raw table ``houses``.
 
 HOUSES_TYPED_SQL = r"""
 SELECT house_id, latitude, longitude,

@@ -281,7 +281,7 @@ def run_housing_daily_run(spark, tables_dir):
                              work_dir(spark, "housing_daily_run"))
 
 
-# Reference SQL (DuckDB) over the raw table ``houses``.
+# The same results stated in DuckDB SQL, over the raw table ``houses``.
 
 HOUSES_CSV_ROUNDTRIP_SQL = """
 SELECT CAST(house_id AS VARCHAR) AS house_id, CAST(latitude AS VARCHAR) AS latitude,

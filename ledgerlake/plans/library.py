@@ -194,7 +194,7 @@ def run_library_report(spark, tables_dir):
     return library_report(_library(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the tables ``authors`` and ``books``.
+# The same results stated in DuckDB SQL, over the tables ``authors`` and ``books``.
 
 LIBRARY_JOIN_SQL = r"""
 SELECT a.author_id, a.name, a.birth_date, a.country, b.book_id, b.title, b.genre, b.price,

@@ -124,7 +124,7 @@ def run_dated_csv_export(spark, tables_dir, run_date: str = "2024-06-30"):
     return read_csv(spark, path, AUTHORS_SCHEMA, {"multiLine": "true", "escape": '"'})
 
 
-# Reference SQL (DuckDB) for the dictionaries, over ``name_lines`` and ``city_lines``.
+# The same results stated in DuckDB SQL, for the dictionaries, over ``name_lines`` and ``city_lines``.
 
 NAME_DICTIONARY_SQL = r"""
 SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS idx, name FROM (

@@ -278,7 +278,7 @@ def run_weather_report(spark, tables_dir):
     return weather_report(_readings(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the raw table ``weather``.
+# The same results stated in DuckDB SQL, over the raw table ``weather``.
 
 WEATHER_LOAD_SQL = r"""
 SELECT station_id,

@@ -333,7 +333,7 @@ def run_web_log_report(spark, tables_dir):
     return web_log_report(read_web_logs(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the table ``web_logs``.
+# The same results stated in DuckDB SQL, over the table ``web_logs``.
 
 TOP_IPS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY request_count DESC, ip) AS INTEGER) AS rank, ip,

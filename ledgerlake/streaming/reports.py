@@ -122,7 +122,7 @@ def run_stream_hourly_watermark(spark, tables_dir):
     return _run(spark, tables_dir, "web_logs", start_hourly_watermark, "stream_hourly_watermark")
 
 
-# Reference SQL (DuckDB): the final state equals the batch aggregate over the whole table.
+# The same results stated in DuckDB SQL,: the final state equals the batch aggregate over the whole table.
 
 STREAM_BYTES_BY_DAY_SQL = """
 SELECT CAST("timestamp" AS DATE) AS date, CAST(sum(response_size) AS BIGINT) AS total_response_size

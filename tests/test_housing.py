@@ -25,5 +25,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, duck_by_dir, run, sql):
+def test_matches_duckdb_sql(spark, tables_dir, duck_by_dir, run, sql):
     assert_same(run(spark, tables_dir), duck_by_dir(tables_dir), sql)

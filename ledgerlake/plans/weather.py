@@ -178,6 +178,21 @@ def weather_trend(imputed: DataFrame) -> DataFrame:
     )
 
 
+def station_coverage(readings: DataFrame) -> DataFrame:
+    """Per station: first and last valid date, days with a reading, and their share of the span."""
+    valid = readings.filter(F.col("station_id").isNotNull() & F.col("date").isNotNull())
+    per = valid.groupBy("station_id").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_distinct("date").alias("n_days"),
+    )
+    span = F.datediff("last_date", "first_date") + F.lit(1)
+    return per.select(
+        "station_id", "first_date", "last_date", "n_days", span.alias("span_days"),
+        (F.col("n_days") / span).cast("double").alias("coverage"),
+    )
+
+
 def weather_figures(imputed: DataFrame) -> DataFrame:
     """Monthly mean temperatures and precipitation per (station, year) from one aggregation."""
     keys = F.array(
@@ -274,6 +289,10 @@ def run_weather_trend(spark, tables_dir):
     return weather_trend(impute_with_station_means(_readings(spark, tables_dir)))
 
 
+def run_station_coverage(spark, tables_dir):
+    return station_coverage(_readings(spark, tables_dir))
+
+
 def run_weather_report(spark, tables_dir):
     return weather_report(_readings(spark, tables_dir))
 
@@ -366,6 +385,17 @@ FROM (SELECT station_id, year(date) AS y, avg(temperature) AS ym
 GROUP BY station_id HAVING count(*) >= 2
 """
 
+STATION_COVERAGE_SQL = f"""
+SELECT station_id, min(date) AS first_date, max(date) AS last_date,
+       CAST(count(DISTINCT date) AS BIGINT) AS n_days,
+       CAST(datediff('day', min(date), max(date)) + 1 AS INTEGER) AS span_days,
+       CAST(count(DISTINCT date) / (datediff('day', min(date), max(date)) + 1) AS DOUBLE)
+         AS coverage
+FROM ({WEATHER_LOAD_SQL}) r
+WHERE station_id IS NOT NULL AND date IS NOT NULL
+GROUP BY station_id
+"""
+
 WEATHER_REPORT_SQL = f"""
 SELECT 'hottest_days' AS report, rank, strftime(date, '%Y-%m-%d') AS key, temperature AS value
 FROM ({HOTTEST_DAYS_SQL}) h

@@ -4,6 +4,7 @@ from ledgerlake.plans import weather as WX
 from tests.sqlcheck import assert_same
 
 CASES = [
+    (WX.run_station_coverage, WX.STATION_COVERAGE_SQL),
     (WX.run_weather_load, WX.WEATHER_LOAD_SQL),
     (WX.run_station_means, WX.STATION_MEANS_SQL),
     (WX.run_weather_imputed, WX.WEATHER_IMPUTED_SQL),

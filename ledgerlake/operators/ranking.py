@@ -56,3 +56,31 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
         name, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("long")
     )
     return numbered.drop("_rowid", "_range", "_local", "_offset")
+
+
+def running_max_before(df: DataFrame, order: Sequence[Column], value: str,
+                       name: str = "max_before", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = the largest ``value`` among all rows that come earlier in ``order``.
+
+    A prefix scan without a global window: rows are range-partitioned on the
+    order and written once with a reliable checkpoint; each range's maximum is
+    combined into a running maximum over the ranges (one row per range,
+    broadcast back), and inside a range a window over that range alone adds
+    the rows before. The first row gets NULL.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    tagged = checkpointed(
+        ranged.withColumn("_rowid", F.monotonically_increasing_id())
+        .withColumn("_range", F.shiftright(F.col("_rowid"), 33))
+    )
+    per_range = tagged.groupBy("_range").agg(F.max(value).alias("_range_max"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select("_range", F.max("_range_max").over(before).alias("_carried"))
+    inside = Window.partitionBy("_range").orderBy("_rowid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    within = tagged.withColumn("_inside", F.max(value).over(inside))
+    joined = within.join(F.broadcast(carried), "_range")
+    best = F.greatest(F.col("_carried"), F.col("_inside"))
+    return joined.withColumn(name, best).drop("_rowid", "_range", "_carried", "_inside")

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from ledgerlake.functions.draws import uniform_int
-from ledgerlake.operators.ranking import top_k
+from ledgerlake.operators.ranking import running_max_before, top_k
 from ledgerlake.operators.sessions import sessionize
 from ledgerlake.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from ledgerlake.session import checkpointed, work_dir
@@ -162,6 +162,37 @@ def load_web_logs(spark: SparkSession, source_path: str, table_path: str) -> Dat
     return loaded.select(*LOG_COLUMNS, "date", "valid")
 
 
+def late_arrivals_by_day(logs_in_file_order: DataFrame, late_minutes: int = 60) -> DataFrame:
+    """Per day: rows, rows arriving more than ``late_minutes`` behind the latest earlier row, delay.
+
+    Arrival order is the order of rows in the log files (file, then position).
+    A row is late when its timestamp lies more than ``late_minutes`` before the
+    largest timestamp of all rows that arrived before it; this sizes the
+    watermark a stream over the same log needs. The running maximum is a
+    distributed prefix scan.
+    """
+    order = [F.col("_file").asc(), F.col("_row").asc()]
+    scanned = running_max_before(
+        logs_in_file_order.select("_file", "_row", "timestamp"), order, "timestamp",
+        name="_latest_before")
+    delay = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("_latest_before")) / F.lit(
+        60_000_000.0)
+    late = F.col("_latest_before") > F.col("timestamp") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(late_minutes))
+    return scanned.groupBy(day_of().alias("date")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(late).alias("n_late"),
+        F.max(F.when(late, delay)).alias("max_delay_minutes"),
+    )
+
+
+def read_web_logs_in_file_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with its arrival order: file path and row position within the file."""
+    return read_web_logs(spark, tables_dir).select(
+        "*", F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"))
+
+
 def web_log_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     s = sessionize(logs, "ip", "timestamp", gap_minutes, size_col="response_size",
                    distinct_col="url")
@@ -313,6 +344,10 @@ def run_web_logs_load(spark, tables_dir):
     return load_web_logs(spark, table_path(tables_dir, "web_logs"), out + "/web_logs")
 
 
+def run_late_arrivals_by_day(spark, tables_dir):
+    return late_arrivals_by_day(read_web_logs_in_file_order(spark, tables_dir))
+
+
 def run_web_log_sessions(spark, tables_dir):
     return web_log_sessions(read_web_logs(spark, tables_dir))
 

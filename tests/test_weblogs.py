@@ -102,3 +102,25 @@ def test_generated_logs_follow_domains_and_repeat(spark):
     for r in rows:
         assert dt.datetime(2024, 1, 1) <= r["timestamp"] < dt.datetime(2024, 7, 1)
         assert r["ip"].startswith("192.168.")
+
+
+def test_late_arrivals_match_file_order_scan(spark, tables_dir):
+    import duckdb
+    src = f"{tables_dir}/web_logs.parquet"
+    want = duckdb.connect().execute(f"""
+        WITH o AS (
+          SELECT "timestamp",
+                 max("timestamp") OVER (ORDER BY file_row_number
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+          FROM read_parquet('{src}', file_row_number=true))
+        SELECT CAST("timestamp" AS DATE) AS date, count(*) AS n_rows,
+               count(*) FILTER (WHERE before > "timestamp" + INTERVAL 60 MINUTE) AS n_late,
+               max(CASE WHEN before > "timestamp" + INTERVAL 60 MINUTE
+                        THEN epoch_us(before) - epoch_us("timestamp") END) / 60000000.0 AS m
+        FROM o GROUP BY 1""").fetchall()
+    got = W.run_late_arrivals_by_day(spark, tables_dir).collect()
+    def norm(rows):
+        return sorted((r[0], r[1], r[2], None if r[3] is None else round(r[3], 6)) for r in rows)
+
+    assert norm(got) == norm(want)
+    assert sum(r[2] for r in got) > 0

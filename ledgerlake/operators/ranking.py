@@ -1,4 +1,4 @@
-"""Top-k reports and dense row numbering without funnelling rows through one task."""
+"""Top-k reports, dense row numbering and running maxima without funnelling rows through one task."""
 
 from __future__ import annotations
 

@@ -65,3 +65,12 @@ def test_generic_cleaning(spark):
     assert drop_incomplete(typed).count() == 1
     filled = {(r["k"], r["b"]): r["a"] for r in impute_group_mean(typed, ["k"], ["a"]).collect()}
     assert filled == {("g", 7): 1.5, ("g", None): 1.5, (None, 1): 2.0}
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    import os
+
+    from ledgerlake.__main__ import main
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert main(["top_regions", tables, str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0

@@ -82,7 +82,7 @@ def generate_persons(spark: SparkSession, n: int, names: DataFrame, cities: Data
                    .cast("int")).alias("registration_date"),
     )
     return inject_nulls_capped(full, "id", PERSON_COLUMNS, seed, block=20, position="id",
-                               n_rows=n)
+                               n_rows=n, cells_filled=True)
 
 
 def export_persons(spark: SparkSession, people: DataFrame, out_dir: str, as_of: dt.date) -> str:

@@ -57,6 +57,17 @@ def test_inject_nulls_capped_counts(spark, n, expected):
     assert out.filter(F.col("k").isNull()).count() == 0
 
 
+def test_capped_nulls_are_new_even_with_existing_nulls(spark):
+    rows = [(i, None if i % 3 == 0 else "x", "y") for i in range(1, 101)]
+    df = spark.createDataFrame(rows, "k long, a string, b string")
+    out = inject_nulls_capped(df, "k", ["a", "b"], seed=5)
+    joined = df.alias("i").join(out.alias("o"), "k")
+    for c in ("a", "b"):
+        new = joined.filter(F.col(f"i.{c}").isNotNull() & F.col(f"o.{c}").isNull()).count()
+        assert new == 5
+        assert joined.filter(F.col(f"i.{c}").isNull() & F.col(f"o.{c}").isNotNull()).count() == 0
+
+
 def test_inject_nulls_on_authors(spark, tables_dir):
     authors = read_authors(spark, tables_dir)
     out = PR.run_inject_nulls_capped(spark, tables_dir)
@@ -67,7 +78,7 @@ def test_inject_nulls_on_authors(spark, tables_dir):
         changed = joined.filter(F.col(f"o.{c}").isNotNull() & ~F.col(f"a.{c}").eqNullSafe(
             F.col(f"o.{c}"))).count()
         assert changed == 0
-        assert planted <= n // 20
+        assert planted == n // 20
     assert out.count() == n
 
 

@@ -28,6 +28,7 @@ from ledgerlake.plans.housing import (
 )
 from ledgerlake.session import checkpointed, work_dir
 from ledgerlake.sources.files import path_exists, read_utf16_csv, write_utf16_csv
+from ledgerlake.sources.jdbc import jdbc_scan, jdbc_sink
 from ledgerlake.sources.tables import merge_into_table, table_path, write_sorted_table
 
 TEXT_HOUSES_SCHEMA = StructType([StructField(c, StringType()) for c in HOUSE_COLUMNS])
@@ -239,6 +240,25 @@ def housing_daily_run(spark: SparkSession, source_path: str, base_dir: str) -> D
     return housing_marts(spark, clean_path, f"{base_dir}/marts")
 
 
+def jdbc_roundtrip(clean: DataFrame, url: str, table: str, properties: dict[str, str],
+                   mode: str = "append", num_partitions: int = 8) -> DataFrame:
+    """Write clean houses to a database table over JDBC and read them back in parallel.
+
+    The table is created from the frame's columns and types when absent; rows
+    are inserted in batches by every task. The read-back is split into
+    ``num_partitions`` ranges of house_id, whose bounds come from one
+    aggregate over the written rows. Errors propagate and fail the job.
+    """
+    spark = clean.sparkSession
+    jdbc_sink(clean, url, table, properties, mode=mode, num_partitions=num_partitions)
+    bounds = clean.agg(F.min("house_id").alias("lo"), F.max("house_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return jdbc_scan(spark, url, table, properties)
+    return jdbc_scan(spark, url, table, properties, partition_column="house_id",
+                     lower_bound=int(bounds["lo"]), upper_bound=int(bounds["hi"]) + 1,
+                     num_partitions=num_partitions).select(*HOUSE_COLUMNS)
+
+
 # Runners over a folder of tables.
 
 def run_houses_csv_roundtrip(spark, tables_dir):

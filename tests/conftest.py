@@ -27,13 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def tables_dir(request):
-    if request.param == "odd":
-        path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-        if not os.path.isdir(path):
-            path = os.path.join(data_root(), "odd")
-    else:
-        path = os.path.join(data_root(), request.param)
-    return path
+    """The smallest tables, and a copy of them with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,7 @@ Layout:
 * ``plans``      the domain jobs: housing, web logs, weather, library, purchases,
                  persons, word lists
 * ``streaming``  Structured Streaming forms of the running reports
+* ``jobs``       the runners by name; ``python -m ledgerlake`` runs one of them
 """
 
 __version__ = "0.1.0"

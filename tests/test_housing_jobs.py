@@ -126,3 +126,17 @@ def test_daily_run_restart_gives_same_tables(spark, tables_dir, tmp_path):
     assert a == b
     for name in J.MART_NAMES:
         assert os.path.isdir(os.path.join(base, "marts", name))
+
+
+def test_load_from_source_csv_equals_load_from_parquet(spark, tables_dir, tmp_path):
+    src = table_path(tables_dir, "houses")
+    raw = J.read_register(spark, src)
+    csv_path = str(tmp_path / "register.csv")
+    from ledgerlake.sources.files import write_utf16_csv
+    write_utf16_csv(raw.repartition(3), csv_path, byte_order_mark=True, single_file=False)
+    from_csv = J.housing_load(spark, csv_path, str(tmp_path / "from_csv"))
+    from_parquet = J.housing_load(spark, src, str(tmp_path / "from_parquet"))
+    assert from_csv.raw_rows == from_parquet.raw_rows
+    a = normalise(spark_rows(spark.read.parquet(from_csv.table_path)))
+    b = normalise(spark_rows(spark.read.parquet(from_parquet.table_path)))
+    assert a == b

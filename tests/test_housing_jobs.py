@@ -140,3 +140,10 @@ def test_load_from_source_csv_equals_load_from_parquet(spark, tables_dir, tmp_pa
     a = normalise(spark_rows(spark.read.parquet(from_csv.table_path)))
     b = normalise(spark_rows(spark.read.parquet(from_parquet.table_path)))
     assert a == b
+
+
+def test_daily_run_fails_without_building_marts(spark, tmp_path):
+    base = str(tmp_path / "run")
+    with pytest.raises(Exception):
+        J.housing_daily_run(spark, str(tmp_path / "missing.parquet"), base)
+    assert not os.path.exists(os.path.join(base, "marts"))

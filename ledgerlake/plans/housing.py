@@ -247,75 +247,75 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_houses(type_houses(read_raw_houses(spark, tables_dir)))
 
 
-def run_house_row_count(spark, tables_dir):
+def run_house_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_count(read_raw_houses(spark, tables_dir))
 
 
-def run_houses_typed(spark, tables_dir):
+def run_houses_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_houses(read_raw_houses(spark, tables_dir))
 
 
-def run_houses_clean(spark, tables_dir):
+def run_houses_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean(spark, tables_dir)
 
 
-def run_average_build_year(spark, tables_dir):
+def run_average_build_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return average_build_year(_clean(spark, tables_dir))
 
 
-def run_median_build_year(spark, tables_dir):
+def run_median_build_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return median_build_year(_clean(spark, tables_dir))
 
 
-def run_approx_median_build_year(spark, tables_dir):
+def run_approx_median_build_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_median_build_year(_clean(spark, tables_dir))
 
 
-def run_area_range_by_region(spark, tables_dir):
+def run_area_range_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return area_range_by_region(_clean(spark, tables_dir))
 
 
-def run_buildings_by_decade(spark, tables_dir):
+def run_buildings_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buildings_by_decade(_clean(spark, tables_dir))
 
 
-def run_houses_by_region_decade(spark, tables_dir):
+def run_houses_by_region_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return houses_by_region_decade(_clean(spark, tables_dir))
 
 
-def run_top_regions(spark, tables_dir):
+def run_top_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_regions(_clean(spark, tables_dir))
 
 
-def run_top_cities(spark, tables_dir):
+def run_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_cities(_clean(spark, tables_dir))
 
 
-def run_extreme_buildings_by_region(spark, tables_dir):
+def run_extreme_buildings_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extreme_buildings_by_region(_clean(spark, tables_dir))
 
 
-def run_largest_houses(spark, tables_dir):
+def run_largest_houses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return largest_houses(_clean(spark, tables_dir))
 
 
-def run_region_summary(spark, tables_dir):
+def run_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_summary(_clean(spark, tables_dir))
 
 
-def run_build_year_impute_by_region(spark, tables_dir):
+def run_build_year_impute_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_year_impute_by_region(type_houses(read_raw_houses(spark, tables_dir)))
 
 
-def run_duplicate_houses(spark, tables_dir):
+def run_duplicate_houses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_houses(read_raw_houses(spark, tables_dir))
 
 
-def run_houses_ingest_profile(spark, tables_dir):
+def run_houses_ingest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return houses_ingest_profile(read_raw_houses(spark, tables_dir))
 
 
-def run_null_rate_audit(spark, tables_dir):
+def run_null_rate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return houses_null_rate_audit(read_raw_houses(spark, tables_dir))
 
 

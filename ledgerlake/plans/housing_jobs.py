@@ -261,42 +261,42 @@ def jdbc_roundtrip(clean: DataFrame, url: str, table: str, properties: dict[str,
 
 # Runners over a folder of tables.
 
-def run_houses_csv_roundtrip(spark, tables_dir):
+def run_houses_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = spark.read.schema(RAW_HOUSES_SCHEMA).parquet(table_path(tables_dir, "houses"))
     base = work_dir(spark, "houses_csv_roundtrip")
     return csv_roundtrip(spark, raw, f"{base}/houses_bom.csv", byte_order_mark=True)
 
 
-def run_houses_quarantine(spark, tables_dir):
+def run_houses_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "houses_quarantine")
     return quarantine_register(spark, table_path(tables_dir, "houses"), f"{base}/houses",
                                f"{base}/quarantine")
 
 
-def run_houses_upsert(spark, tables_dir):
+def run_houses_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "houses_upsert")
     return upsert_register(spark, table_path(tables_dir, "houses"), f"{base}/houses")
 
 
-def run_houses_sorted_table(spark, tables_dir):
+def run_houses_sorted_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "houses_sorted_table")
     raw = spark.read.schema(RAW_HOUSES_SCHEMA).parquet(table_path(tables_dir, "houses"))
     write_sorted_table(clean_houses(type_houses(raw)), f"{base}/houses", "house_id")
     return spark.read.parquet(f"{base}/houses")
 
 
-def run_housing_load(spark, tables_dir):
+def run_housing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "housing_load")
     result = housing_load(spark, table_path(tables_dir, "houses"), f"{base}/clean_houses")
     return spark.read.parquet(result.table_path)
 
 
-def run_housing_marts(spark, tables_dir):
+def run_housing_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = spark.read.schema(RAW_HOUSES_SCHEMA).parquet(table_path(tables_dir, "houses"))
     return build_marts(clean_houses(type_houses(raw)), work_dir(spark, "housing_marts"))
 
 
-def run_housing_daily_run(spark, tables_dir):
+def run_housing_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return housing_daily_run(spark, table_path(tables_dir, "houses"),
                              work_dir(spark, "housing_daily_run"))
 

@@ -158,39 +158,39 @@ def _library(spark, tables_dir):
     return library_join(read_authors(spark, tables_dir), read_books(spark, tables_dir))
 
 
-def run_library_join(spark, tables_dir):
+def run_library_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _library(spark, tables_dir)
 
 
-def run_books_published_since(spark, tables_dir):
+def run_books_published_since(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published_since(_library(spark, tables_dir), 2000, inclusive=True)
 
 
-def run_recent_books_by_price(spark, tables_dir):
+def run_recent_books_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recent_books_by_price(_library(spark, tables_dir))
 
 
-def run_books_by_genre(spark, tables_dir):
+def run_books_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return books_by_genre(_library(spark, tables_dir))
 
 
-def run_average_price_by_author(spark, tables_dir):
+def run_average_price_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     return average_price_by_author(_library(spark, tables_dir))
 
 
-def run_top_authors_by_revenue(spark, tables_dir):
+def run_top_authors_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_authors_by_revenue(_library(spark, tables_dir))
 
 
-def run_author_summary(spark, tables_dir):
+def run_author_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return author_summary(_library(spark, tables_dir))
 
 
-def run_orphan_books(spark, tables_dir):
+def run_orphan_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_books(read_authors(spark, tables_dir), read_books(spark, tables_dir))
 
 
-def run_library_report(spark, tables_dir):
+def run_library_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return library_report(_library(spark, tables_dir))
 
 

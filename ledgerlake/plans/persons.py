@@ -100,31 +100,33 @@ def read_city_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Runners over a folder of tables.
 
-def run_name_dictionary(spark, tables_dir):
+def run_name_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return name_dictionary(read_name_lines(spark, tables_dir), min_len=5)
 
 
-def run_city_dictionary(spark, tables_dir):
+def run_city_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_dictionary(read_city_lines(spark, tables_dir), min_len=0)
 
 
-def run_inject_nulls(spark, tables_dir, seed: int = 42):
+def run_inject_nulls(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     return inject_nulls(read_authors(spark, tables_dir), "author_id", AUTHOR_NULL_COLUMNS, seed)
 
 
-def run_inject_nulls_capped(spark, tables_dir, seed: int = 42):
+def run_inject_nulls_capped(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     return inject_nulls_capped(read_authors(spark, tables_dir), "author_id",
                                AUTHOR_NULL_COLUMNS, seed)
 
 
-def run_dated_csv_export(spark, tables_dir, run_date: str = "2024-06-30"):
+def run_dated_csv_export(spark: SparkSession, tables_dir: str,
+                         run_date: str = "2024-06-30") -> DataFrame:
     """Export the authors as one dated CSV and return the file read back."""
     out = work_dir(spark, "dated_csv_export")
     path = dated_csv_export(read_authors(spark, tables_dir), out, run_date, single_file=True)
     return read_csv(spark, path, AUTHORS_SCHEMA, {"multiLine": "true", "escape": '"'})
 
 
-# The same results stated in DuckDB SQL, for the dictionaries, over ``name_lines`` and ``city_lines``.
+# The same results stated in DuckDB SQL, for the dictionaries over ``name_lines`` and
+# ``city_lines``.
 
 NAME_DICTIONARY_SQL = r"""
 SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS idx, name FROM (

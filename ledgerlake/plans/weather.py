@@ -243,57 +243,57 @@ def _readings(spark, tables_dir):
     return parse_readings(read_raw_weather(spark, tables_dir))
 
 
-def run_weather_load(spark, tables_dir):
+def run_weather_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "weather_load")
     return load_readings(spark, table_path(tables_dir, "weather"), out + "/readings")
 
 
-def run_station_means(spark, tables_dir):
+def run_station_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_means(_readings(spark, tables_dir))
 
 
-def run_weather_imputed(spark, tables_dir):
+def run_weather_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return impute_with_station_means(_readings(spark, tables_dir))
 
 
-def run_attach_station_means(spark, tables_dir):
+def run_attach_station_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attach_station_means(_readings(spark, tables_dir))
 
 
-def run_hottest_days(spark, tables_dir):
+def run_hottest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hottest_days(impute_with_station_means(_readings(spark, tables_dir)))
 
 
-def run_wettest_station(spark, tables_dir):
+def run_wettest_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = _readings(spark, tables_dir)
     return wettest_station(impute_with_station_means(readings), dates_from=readings)
 
 
-def run_monthly_mean_temperature(spark, tables_dir):
+def run_monthly_mean_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_mean_temperature(impute_with_station_means(_readings(spark, tables_dir)))
 
 
-def run_weather_for_year(spark, tables_dir, year: int = 2023):
+def run_weather_for_year(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
     return readings_for_year(read_raw_weather(spark, tables_dir), year)
 
 
-def run_wettest_station_by_year(spark, tables_dir):
+def run_wettest_station_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wettest_station_by_year(impute_with_station_means(_readings(spark, tables_dir)))
 
 
-def run_weather_anomalies(spark, tables_dir):
+def run_weather_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_anomalies(_readings(spark, tables_dir))
 
 
-def run_weather_trend(spark, tables_dir):
+def run_weather_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_trend(impute_with_station_means(_readings(spark, tables_dir)))
 
 
-def run_station_coverage(spark, tables_dir):
+def run_station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_coverage(_readings(spark, tables_dir))
 
 
-def run_weather_report(spark, tables_dir):
+def run_weather_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_report(_readings(spark, tables_dir))
 
 

@@ -306,64 +306,64 @@ def web_log_report(logs: DataFrame) -> DataFrame:
 
 # Runners over a folder of tables.
 
-def run_top_ips(spark, tables_dir):
+def run_top_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_ips(read_web_logs(spark, tables_dir))
 
 
-def run_requests_by_method(spark, tables_dir):
+def run_requests_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests_by_method(read_web_logs(spark, tables_dir))
 
 
-def run_status_count(spark, tables_dir):
+def run_status_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_count(read_web_logs(spark, tables_dir))
 
 
-def run_response_size_by_day(spark, tables_dir):
+def run_response_size_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return response_size_by_day(read_web_logs(spark, tables_dir))
 
 
-def run_status_by_day(spark, tables_dir):
+def run_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_by_day(read_web_logs(spark, tables_dir))
 
 
-def run_requests_by_hour(spark, tables_dir):
+def run_requests_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests_by_hour(read_web_logs(spark, tables_dir))
 
 
-def run_error_rate_by_ip(spark, tables_dir):
+def run_error_rate_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return error_rate_by_ip(read_web_logs(spark, tables_dir))
 
 
-def run_web_logs_validation(spark, tables_dir):
+def run_web_logs_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_logs_validation(read_web_logs(spark, tables_dir))
 
 
-def run_web_logs_load(spark, tables_dir):
+def run_web_logs_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "web_logs_load")
     return load_web_logs(spark, table_path(tables_dir, "web_logs"), out + "/web_logs")
 
 
-def run_late_arrivals_by_day(spark, tables_dir):
+def run_late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrivals_by_day(read_web_logs_in_file_order(spark, tables_dir))
 
 
-def run_web_log_sessions(spark, tables_dir):
+def run_web_log_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_log_sessions(read_web_logs(spark, tables_dir))
 
 
-def run_approx_distinct_ips(spark, tables_dir):
+def run_approx_distinct_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_ips(read_web_logs(spark, tables_dir))
 
 
-def run_approx_top_ips(spark, tables_dir):
+def run_approx_top_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_ips(read_web_logs(spark, tables_dir))
 
 
-def run_approx_response_size_quantiles(spark, tables_dir):
+def run_approx_response_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_response_size_quantiles(read_web_logs(spark, tables_dir))
 
 
-def run_web_log_report(spark, tables_dir):
+def run_web_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_log_report(read_web_logs(spark, tables_dir))
 
 

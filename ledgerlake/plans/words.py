@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -28,6 +28,6 @@ def long_strings_upper(df: DataFrame, col: str = "words", longer_than: int = 3)
     return df.filter(F.length(col) > F.lit(longer_than)).withColumn(col, F.upper(col))
 
 
-def run_long_strings_upper(spark, tables_dir):
+def run_long_strings_upper(spark: SparkSession, tables_dir: str) -> DataFrame:
     batches = read_table(spark, tables_dir, "word_batches", WORD_BATCHES_SCHEMA)
     return long_strings_upper(batches).select("batch_id", "words")

@@ -102,27 +102,28 @@ def _run(spark: SparkSession, tables_dir: str, table: str, start, job: str) -> D
     return spark.read.parquet(result)
 
 
-def run_stream_bytes_by_day(spark, tables_dir):
+def run_stream_bytes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "web_logs", start_bytes_by_day, "stream_bytes_by_day")
 
 
-def run_stream_status_counts(spark, tables_dir):
+def run_stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "web_logs", start_status_counts, "stream_status_counts")
 
 
-def run_stream_ip_counts(spark, tables_dir):
+def run_stream_ip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "web_logs", start_ip_counts, "stream_ip_counts")
 
 
-def run_stream_station_totals(spark, tables_dir):
+def run_stream_station_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "weather", start_station_totals, "stream_station_totals")
 
 
-def run_stream_hourly_watermark(spark, tables_dir):
+def run_stream_hourly_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "web_logs", start_hourly_watermark, "stream_hourly_watermark")
 
 
-# The same results stated in DuckDB SQL,: the final state equals the batch aggregate over the whole table.
+# The same results stated in DuckDB SQL: the final state equals the batch aggregate
+# over the whole table.
 
 STREAM_BYTES_BY_DAY_SQL = """
 SELECT CAST("timestamp" AS DATE) AS date, CAST(sum(response_size) AS BIGINT) AS total_response_size

@@ -149,3 +149,13 @@ def test_person_export_is_one_file(spark, tmp_path):
     assert os.listdir(out) == ["2024-06-30-dev.csv"]
     back = read_csv(spark, out + "/2024-06-30-dev.csv", PR.PERSON_SCHEMA)
     assert normalise(spark_rows(back)) == normalise(spark_rows(people))
+
+
+def test_empty_person_export_is_one_file(spark, tmp_path):
+    names, cities = _dictionaries(spark)
+    as_of = dt.date(2024, 6, 30)
+    people = PR.generate_persons(spark, 0, names, cities, seed=5, as_of=as_of)
+    out = str(tmp_path / "dev")
+    PR.export_persons(spark, people, out, as_of)
+    assert os.listdir(out) == ["2024-06-30-dev.csv"]
+    assert read_csv(spark, out + "/2024-06-30-dev.csv", PR.PERSON_SCHEMA).count() == 0

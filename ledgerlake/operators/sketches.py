@@ -18,7 +18,9 @@ def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float], name: str,
     """One row per q: a value present in ``col`` whose rank is within n / accuracy of q * n."""
     qs = [float(q) for q in qs]
     est = df.agg(F.percentile_approx(col, qs, accuracy).alias("_values"))
-    pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_values"))
+    # Without any value the estimate is NULL; each q still gets its row, with NULL.
+    values = F.coalesce(F.col("_values"), F.array_repeat(F.lit(None).cast(value_type), len(qs)))
+    pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), values.alias("_values"))
     return est.select(F.inline(pairs)).select(
         F.col("q").cast("double").alias("q"), F.col("_values").cast(value_type).alias(name)
     )

@@ -162,9 +162,10 @@ def _marts(clean: DataFrame) -> dict[str, DataFrame]:
                                     "max_square", "min_square")
     cities = kind("city").select(F.col("key").alias("locality_name"), "count_object")
     whole = kind("all")
+    # Global aggregates over the (at most one) whole-table row: one row even for no houses.
     return {
-        "avg_year": whole.select("average_year"),
-        "median_year": whole.select("median_year"),
+        "avg_year": whole.agg(F.max("average_year").alias("average_year")),
+        "median_year": whole.agg(F.max("median_year").alias("median_year")),
         "top_regions": top_k(regions.select("region", "count_object"), 10,
                              [F.col("count_object").desc(), F.col("region").asc()])
         .select("region", "count_object"),

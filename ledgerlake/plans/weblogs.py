@@ -296,9 +296,14 @@ def web_log_report(logs: DataFrame) -> DataFrame:
         figures.filter(F.col("report") == "top_ips").select("report", "key", "n_method"),
         10, [F.col("n_method").desc(), F.col("key").asc()],
     ).select("report", "key", F.col("n_method").alias("value"))
+    # A global aggregate over the (at most one) whole-log row always gives one row,
+    # so an empty log still reports 0 answers with 404.
+    status_404 = figures.filter(F.col("report") == "status_404").agg(
+        F.lit("status_404").alias("report"), F.lit(None).cast("string").alias("key"),
+        F.coalesce(F.sum("n_404"), F.lit(0)).alias("value"))
     out = (
         busiest.unionByName(part("requests_by_method", "n_method"))
-        .unionByName(part("status_404", "n_404"))
+        .unionByName(status_404)
         .unionByName(part("bytes_by_day", "n_bytes"))
     )
     return out.select("report", "key", F.col("value").cast("long"))

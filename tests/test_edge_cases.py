@@ -159,3 +159,13 @@ def test_library_join_edges(spark):
     assert avg == [(1, 5.0), (2, None)]
     genre = [tuple(r) for r in L.books_by_genre(lib).collect()]
     assert genre == [("g", 1)]
+
+
+def test_reports_on_empty_inputs(spark, tmp_path):
+    from ledgerlake.plans import housing_jobs as J
+    logs = spark.createDataFrame([], W.WEB_LOG_SCHEMA)
+    rows = [tuple(r) for r in W.web_log_report(logs).collect()]
+    assert rows == [("status_404", None, 0)]
+    clean = H.clean_houses(H.type_houses(_houses(spark, [])))
+    marts = {(r["mart"], r["key"]): r["value"] for r in J.build_marts(clean, str(tmp_path)).collect()}
+    assert marts == {("avg_year", None): None, ("median_year", None): None}

@@ -124,3 +124,11 @@ def test_late_arrivals_match_file_order_scan(spark, tables_dir):
 
     assert norm(got) == norm(want)
     assert sum(r[2] for r in got) > 0
+
+
+def test_quantiles_of_no_values_give_null_rows(spark):
+    import datetime as dt
+    rows = [("1", dt.datetime(2024, 1, 1), "GET", "/", 200, None)]
+    logs = spark.createDataFrame(rows, W.WEB_LOG_SCHEMA)
+    got = sorted(tuple(r) for r in W.approx_response_size_quantiles(logs).collect())
+    assert got == [(q, None) for q in W.RESPONSE_SIZE_QUANTILES]

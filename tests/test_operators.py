@@ -74,3 +74,15 @@ def test_command_line_runs_a_job(spark, tmp_path):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert main(["top_regions", tables, str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+
+
+def test_numbering_paths_on_empty_input(spark):
+    from ledgerlake.operators.nulls import inject_nulls_capped
+    from ledgerlake.plans import purchases as P
+    from ledgerlake.sources.text_lists import name_dictionary
+    empty_lines = spark.createDataFrame([], P.PURCHASE_LINES_SCHEMA)
+    assert P.items_by_category(P.purchase_records(empty_lines)).count() == 0
+    assert name_dictionary(spark.createDataFrame([], "line_no int, line string")).count() == 0
+    empty = spark.createDataFrame([], "k long, a string")
+    assert inject_nulls_capped(empty, "k", ["a"], seed=1).count() == 0
+    assert number_rows(empty, [F.col("k").asc()]).count() == 0

@@ -128,3 +128,13 @@ def test_text_lines_keep_file_order_across_splits(spark, tmp_path):
     big = [r["line"] for r in rows if r["file_name"].endswith("big.txt")]
     assert big == [f"line {i:05d}" for i in range(20000)]
     assert [r["line"] for r in rows if r["file_name"].endswith("small.txt")] == ["a", "b"]
+
+
+def test_records_can_fail_on_rejects(spark):
+    from ledgerlake.sources.embedded_json import embedded_records
+    # A made-up line that is cut short.
+    bad = _lines(spark, ['{"item": "a", "category": "x", "price": 1, "quantity"}'])
+    good = _lines(spark, ['{"item": "a", "category": "x", "price": 1, "quantity": 2},'])
+    with pytest.raises(ValueError):
+        embedded_records(bad, P.PURCHASE_FIELDS, on_reject="fail")
+    assert embedded_records(good, P.PURCHASE_FIELDS, on_reject="fail").count() == 1

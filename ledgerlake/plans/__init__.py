@@ -1 +1,16 @@
-"""Domain jobs: each module binds the generic operators to one data set's columns."""
+"""Domain jobs: each module binds the generic operators to one data set's columns.
+
+* ``housing``       typing and cleaning of the building register and its reports
+* ``housing_jobs``  the register jobs that write tables: load, quarantine, upsert, sorted
+                    table, CSV round trip, summary tables, the daily run, JDBC round trip
+* ``weblogs``       access-log reports, validation, day-partitioned load, sessions, sketches,
+                    late arrivals and a log generator
+* ``weather``       station readings: date parsing, gap filling, reports, anomalies, trends
+* ``library``       authors joined to books and the catalogue reports
+* ``purchases``     purchase records embedded in text files and the purchase report
+* ``persons``       name and city dictionaries, synthetic persons, NULL planting, exports
+* ``words``         keeping long words and upper-casing them
+
+Every module has ``run_*`` functions taking (spark, tables_dir) and DuckDB SQL
+constants stating the same results, used by the tests.
+"""

@@ -22,6 +22,18 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return ranked.select(rank_col, *[c for c in df.columns])
 
 
+def _ranges(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned on ``order`` and sorted inside each range.
+
+    Without an explicit count adaptive execution may merge adjacent small
+    ranges; merged ranges are still disjoint and in order, which is all the
+    prefix scans below rely on.
+    """
+    ranged = (df.repartitionByRange(partitions, *order) if partitions
+              else df.repartitionByRange(*order))
+    return ranged.sortWithinPartitions(*order)
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n numbering the rows of ``df`` in ``order`` (a BIGINT).
@@ -39,9 +51,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     range sizes and the final numbering read that one copy; a lost executor
     re-reads the files instead of re-sampling.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    ranged = _ranges(df, order, partitions)
     tagged = checkpointed(
         ranged.withColumn("_rowid", F.monotonically_increasing_id())
         .withColumn("_range", F.shiftright(F.col("_rowid"), 33))
@@ -68,9 +78,7 @@ def running_max_before(df: DataFrame, order: Sequence[Column], value: str,
     broadcast back), and inside a range a window over that range alone adds
     the rows before. The first row gets NULL.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    ranged = _ranges(df, order, partitions)
     tagged = checkpointed(
         ranged.withColumn("_rowid", F.monotonically_increasing_id())
         .withColumn("_range", F.shiftright(F.col("_rowid"), 33))

@@ -43,13 +43,11 @@ def write_sorted_table(df: DataFrame, path: str, sort_col: str,
         existing = spark.read.parquet(path).schema
         if not same_columns(existing, df.schema):
             raise ValueError(f"table at {path} has another schema: {existing.simpleString()}")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.repartitionByRange(n, sort_col)
-        .sortWithinPartitions(sort_col)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    # Without an explicit count adaptive execution merges adjacent small ranges,
+    # so small tables get few files; merged ranges stay disjoint and ordered.
+    ranged = (df.repartitionByRange(partitions, sort_col) if partitions
+              else df.repartitionByRange(sort_col))
+    ranged.sortWithinPartitions(sort_col).write.mode("overwrite").parquet(path)
 
 
 def merge_into_table(updates: DataFrame, path: str, key: str) -> None:

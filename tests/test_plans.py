@@ -71,3 +71,9 @@ def test_columns_pruned_for_narrow_reports(spark, sf, capsys):
     plan = _plan(W.run_status_by_day(spark, sf), capsys)
     read = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "url" not in read and "method" not in read
+
+
+def test_traffic_report_reads_the_log_once(spark, sf, capsys):
+    # The figures are aggregated in one scan and checkpointed; the report reads them only.
+    plan = _plan(W.run_web_log_report(spark, sf), capsys)
+    assert "web_logs.parquet" not in plan

@@ -86,3 +86,14 @@ def test_numbering_paths_on_empty_input(spark):
     empty = spark.createDataFrame([], "k long, a string")
     assert inject_nulls_capped(empty, "k", ["a"], seed=1).count() == 0
     assert number_rows(empty, [F.col("k").asc()]).count() == 0
+
+
+def test_join_summary_fallback_with_a_hot_key(spark):
+    facts = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 101).alias("k"),
+        F.col("id").alias("v"))
+    summary = facts.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    shuffled = join_summary(facts, summary, "k", "inner", max_broadcast_rows=0)
+    broadcast = join_summary(facts, summary, "k", "inner")
+    assert shuffled.count() == 30000
+    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))

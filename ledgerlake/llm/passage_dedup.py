@@ -5,8 +5,9 @@ strings inside it, the one with the smallest hash. So passages are filed by
 anchor, and only passages with one anchor can be equal. Neighbouring passages of a
 text with the same anchor form one context. Contexts that are equal as a whole are
 settled by a sort on their hashes. Where texts begin or cease to agree, contexts
-with one anchor differ; these few are cut out of the texts and their suffixes
-sorted, which brings equal passages side by side.
+with one anchor differ but still agree in half of what surrounds it; these few are
+cut out of the texts and their suffixes sorted, which brings equal passages side by
+side.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ from ledgerlake.llm.words import mix, text_slices
 PASSAGE = 50
 ANCHOR = 16
 STARTS = PASSAGE - ANCHOR + 1
+# A passage holds this many bytes before its anchor or as many after it.
+SIDE = (PASSAGE - ANCHOR) // 2
+# The low bits of an anchor's hash are replaced by those of the bytes before it, the low
+# bits of a context's content hash by those of the bytes after its anchor.
+SIDE_BITS = 20
 # A context is one number: 26 bits of text hash, 31 of its start, 6 of its passages less one.
 TAG_BITS, START_BITS, COUNT_BITS = 26, 31, 6
 NO_ID = 2**63 - 1
@@ -70,7 +76,23 @@ def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     for at in (first, first + count - 1):
         for k in (0, ANCHOR, 2 * ANCHOR, PASSAGE - ANCHOR):
             content = content * _power(3) + mix(grams[at + k])
-    return mix(grams[anchor[new]]), mix(content), first, count
+
+    anchor = anchor[new]
+    mask = np.uint64(2**SIDE_BITS - 1)
+    last = len(grams) - 1
+    before, after = (mix(grams[np.clip(at, 0, last)] * _power(3) + grams[np.clip(at + 1, 0, last)])
+                     & mask for at in (anchor - SIDE, anchor + ANCHOR))
+    return (mix(grams[anchor]) & ~mask | before, mix(content) & ~mask | after, first, count)
+
+
+def shares_side(anchor: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Which contexts agree with another one in the bytes before, or after, a common anchor."""
+    mask = 2**SIDE_BITS - 1
+    found = np.zeros(len(anchor), bool)
+    for key in (anchor, anchor & ~mask | content & mask):
+        _, number, counts = np.unique(key, return_inverse=True, return_counts=True)
+        found |= counts[number] > 1
+    return found
 
 
 def _tag(text: Column) -> Column:
@@ -96,36 +118,34 @@ def _settle(batches):
     """Contexts that an earlier document has (anchor NULL), and those to compare in detail.
 
     Rows come sorted by anchor, content and document, so the first of equal contexts
-    is the earliest. It is compared in detail if its anchor has other contents.
+    is the earliest. Only these first ones are held, until their anchor is complete.
     """
-    held = None
+    held = [np.empty(0, np.int64)] * 4
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchor, content, doc, place = (c.to_numpy() for c in batch.columns)
-        if held is not None:
-            anchor, content, doc, place = (np.append(h, c) for h, c in zip(
-                held[:4], (anchor, content, doc, place), strict=True))
+        rows = [np.append(h, c.to_numpy()) for h, c in zip(held, batch.columns, strict=True)]
+        anchor, content, doc, place = rows
         lead = np.append(True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]))
         leads = np.flatnonzero(lead)
-        leader = leads[np.cumsum(lead) - 1]
-        gone = doc > doc[leader]
-        same = anchor[leads[1:]] == anchor[leads[:-1]]
-        open_ = np.append(held is not None and held[4], same) | np.append(same, False)
-        # The last leader stays for the next batch, which may hold more of its anchor.
-        settled = leads[:-1][open_[:-1]]
-        last = leads[-1:]
-        held = (anchor[last], content[last], doc[last], place[last], bool(open_[-1]))
-        yield _marks(np.flatnonzero(gone), settled, anchor, doc, place)
-    if held is not None and held[4]:
-        yield _marks(np.empty(0, int), np.array([0]), *(held[k] for k in (0, 2, 3)))
-
-
-def _marks(gone, settled, anchor, doc, place) -> pa.RecordBatch:
-    rows = np.concatenate([gone, settled])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(anchor[rows], mask=np.arange(len(rows)) < len(gone)), pa.array(doc[rows]),
-         pa.array(place[rows])], ["anchor", "doc", "place"])
+        gone = doc > doc[leads[np.cumsum(lead) - 1]]
+        yield _marks(None, doc[gone], place[gone])
+        group = anchor[leads] >> SIDE_BITS
+        ended = leads[:np.searchsorted(group, group[-1])]
+        held = [c[leads[len(ended):]] for c in rows]
+        yield _to_compare(*(c[ended] for c in rows))
+    yield _to_compare(*held)
+
+
+def _to_compare(anchor, content, doc, place) -> pa.RecordBatch:
+    open_ = shares_side(anchor, content)
+    return _marks(anchor[open_] >> SIDE_BITS, doc[open_], place[open_])
+
+
+def _marks(anchor, doc, place) -> pa.RecordBatch:
+    anchors = pa.nulls(len(doc), pa.int64()) if anchor is None else pa.array(anchor)
+    return pa.RecordBatch.from_arrays([anchors, pa.array(doc), pa.array(place)],
+                                      ["anchor", "doc", "place"])
 
 
 def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -259,8 +279,9 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id",
     texts = docs.select(order.alias("doc"), _tag(F.col(text)).alias("tag"),
                         F.col(text).alias("text")).where(F.octet_length("text") >= PASSAGE)
     filed = texts.mapInArrow(_file, "anchor long, content long, doc long, place long")
-    marks = stored(filed.repartition("anchor").sortWithinPartitions("anchor", "content", "doc")
-                   .mapInArrow(_settle, "anchor long, doc long, place long"), "passage-marks")
+    filed = filed.repartition(F.shiftright("anchor", SIDE_BITS))
+    marks = stored(filed.sortWithinPartitions("anchor", "content", "doc").mapInArrow(
+        _settle, "anchor long, doc long, place long"), "passage-marks")
 
     tag = F.shiftright("place", START_BITS + COUNT_BITS).alias("tag")
     wanted = stored(marks.where("anchor IS NOT NULL").groupBy("doc", tag).agg(

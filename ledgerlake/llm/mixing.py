@@ -121,11 +121,11 @@ def mix_sources(docs: DataFrame, tree: Node, levels: list[Column], share: float
     cuts = _cuts(sizes, plan_frame, seed, max(rows // ROWS_PER_RANGE, 1).bit_length())
     plan_frame = spark.createDataFrame(
         [(leaf, whole, cuts.get(leaf)) for leaf, whole, _ in plan],
-        "leaf string, whole int, cut long")
+        "leaf string, _whole int, _cut long")
     taken = marked.join(F.broadcast(plan_frame), "leaf").withColumn(
-        "last", F.when(_draw(seed, F.col("whole"), row_key) <= F.col("cut"), F.col("whole"))
-        .otherwise(F.col("whole") - 1)).where(F.col("last") >= 0)
-    return taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("last")))).select(
+        "_last", F.when(_draw(seed, F.col("_whole"), row_key) <= F.col("_cut"), F.col("_whole"))
+        .otherwise(F.col("_whole") - 1)).where(F.col("_last") >= 0)
+    return taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_last")))).select(
         *[c for c in docs.columns if c not in ("leaf", "epoch", "n_tokens")],
         "leaf", "epoch", "n_tokens")
 

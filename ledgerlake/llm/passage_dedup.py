@@ -258,9 +258,13 @@ def _remove(batches, text: str):
 
 
 def _join_lists(texts: DataFrame, lists: DataFrame, n_items: Column, how: str) -> DataFrame:
-    """Join texts to one row of lists each, broadcast if their measured size is small."""
+    """Join texts to one row of lists each, broadcast if their measured size is small.
+
+    The first two columns of ``lists`` are the key.
+    """
     size = lists.agg(F.sum(n_items * 16 + 64)).first()[0] or 0
-    return texts.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists, ["doc", "tag"], how)
+    return texts.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists,
+                      lists.columns[:2], how)
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id",
@@ -298,9 +302,9 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id",
 
     result = ["n_bytes", "n_removed", "n_spans", "kept"]
     own = docs.drop(*result)
-    keyed = own.withColumns({"doc": order, "tag": _tag(F.col(text))})
-    joined = _join_lists(keyed, spans, F.size("spans"), "left").select(
-        *own.columns, F.col("spans").alias("_spans"))
+    keyed = own.withColumns({"_doc": order, "_tag": _tag(F.col(text))})
+    joined = _join_lists(keyed, spans.toDF("_doc", "_tag", "_spans"), F.size("_spans"), "left"
+                         ).select(*own.columns, "_spans")
     schema = StructType([*own.schema.fields, *(StructField(n, LongType()) for n in result[:3]),
                          StructField("kept", BinaryType())])
     return joined.mapInArrow(partial(_remove, text=text), schema)

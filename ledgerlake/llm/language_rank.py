@@ -70,7 +70,8 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"))
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    chosen = rows.join(sizes, "lang").where(
+    # One row for each language, like the result; texts of a common language stay spread.
+    chosen = rows.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("text"), F.col("n")) < sample).select("lang", "text")
 
     def count(batches):

@@ -60,9 +60,10 @@ def text_to_int(c: Column | str) -> Column:
 
 
 def text_to_double_or_nan(c: Column | str) -> Column:
-    """Decimal text as DOUBLE; the text ``NaN`` gives NaN; other junk gives NULL."""
+    """Decimal text as DOUBLE; the text ``NaN`` gives NaN; junk and too large numbers give NULL."""
     s = strip_blanks(c)
-    return F.when(F.lower(s) == "nan", F.lit(float("nan"))).otherwise(decimal_text(c))
+    number = decimal_text(c)
+    return F.when(F.lower(s) == "nan", F.lit(float("nan"))).when(is_finite(number), number)
 
 
 def strict_date(c: Column | str) -> Column:

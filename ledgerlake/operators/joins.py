@@ -1,30 +1,23 @@
-"""Joins of a large fact table to a per-key summary whose size is checked first."""
+"""Joins of a large fact table to a summary computed from it or from another table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-# Summaries up to this many rows are broadcast; larger ones use a shuffle join.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from ledgerlake.session import work_dir
 
 
-def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column,
-                 how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``facts`` to a per-key ``summary``, broadcasting it only when it is proven small.
+def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str],
+                 how: str = "left") -> DataFrame:
+    """Join ``facts`` to a per-key ``summary`` that is computed once, when this is called.
 
-    The summary is materialised once and counted (stopping after
-    ``max_broadcast_rows + 1`` rows). Within the bound it is broadcast, so the
-    fact side is never shuffled and a hot key costs nothing extra. Beyond it the
-    join falls back to a shuffle join, where adaptive execution splits skewed
-    keys.
+    The summary is written to the shared work folder and read back, so Spark knows
+    its size in bytes: it is broadcast only within the session's own limit, and
+    otherwise joined by a shuffle whose skewed keys adaptive execution splits.
+    Nothing is cached, so a later run sees changed tables.
     """
-    summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
-    n = summary.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
-        return facts.join(F.broadcast(summary), on, how)
-    summary.unpersist()
-    return facts.join(summary, on, how)
+    path = work_dir(summary.sparkSession, "summary")
+    summary.write.parquet(path)
+    return facts.join(summary.sparkSession.read.schema(summary.schema).parquet(path), on, how)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerlake.functions.parse import strict_date
-from ledgerlake.operators.joins import join_summary
 from ledgerlake.operators.ranking import number_rows, top_k
+from ledgerlake.operators.sums import exact_mean, exact_sum
 from ledgerlake.session import checkpointed
 from ledgerlake.sources.tables import read_table
 
@@ -45,10 +45,10 @@ def read_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 def library_join(authors: DataFrame, books: DataFrame) -> DataFrame:
     """Books with their author, one copy of author_id; unmatched rows on either side vanish.
 
-    The author table is broadcast when its size is within the checked bound, so
-    an author with a large share of the books does not skew a shuffle.
+    Spark broadcasts the authors if they are small enough for the session's limit;
+    otherwise adaptive execution splits the books of a very productive author.
     """
-    joined = join_summary(books, authors, "author_id", "inner")
+    joined = books.join(authors, "author_id", "inner")
     return joined.select(*LIBRARY_COLUMNS)
 
 
@@ -74,14 +74,14 @@ def books_by_genre(library: DataFrame) -> DataFrame:
 
 def average_price_by_author(library: DataFrame) -> DataFrame:
     return (
-        library.groupBy("author_id", "name").agg(F.avg("price").alias("avg_price"))
+        library.groupBy("author_id", "name").agg(exact_mean(F.col("price")).alias("avg_price"))
         .orderBy(F.col("avg_price").desc_nulls_last(), F.col("author_id").asc())
     )
 
 
 def top_authors_by_revenue(library: DataFrame, k: int = 5) -> DataFrame:
     """Authors with the largest sum of list prices; there is no sales quantity."""
-    totals = library.groupBy("author_id", "name").agg(F.sum("price").alias("total_price"))
+    totals = library.groupBy("author_id", "name").agg(exact_sum(F.col("price")).alias("total_price"))
     return top_k(totals, k, [F.col("total_price").desc_nulls_last(), F.col("author_id").asc()])
 
 
@@ -93,7 +93,7 @@ def author_summary(library: DataFrame) -> DataFrame:
         F.count_distinct("genre").alias("n_genres"),
         F.min("publish_date").alias("first_published"),
         F.max("publish_date").alias("last_published"),
-        F.sum("price").alias("total_price"),
+        exact_sum(F.col("price")).alias("total_price"),
     )
 
 
@@ -103,8 +103,8 @@ def orphan_books(authors: DataFrame, books: DataFrame) -> DataFrame:
     null_author = books.filter(F.col("author_id").isNull()).select(
         *cols, F.lit("null_author").alias("reason"))
     known = authors.select("author_id").filter(F.col("author_id").isNotNull()).distinct()
-    unknown = join_summary(books.filter(F.col("author_id").isNotNull()).select(*cols),
-                           known, "author_id", "left_anti")
+    unknown = books.filter(F.col("author_id").isNotNull()).select(*cols).join(
+        known, "author_id", "left_anti")
     return null_author.unionByName(
         unknown.select(*cols, F.lit("unknown_author").alias("reason")))
 
@@ -124,8 +124,8 @@ def catalogue_figures(library: DataFrame) -> DataFrame:
     )
     fanned = library.select(F.inline(keys), "title", "price")
     return fanned.groupBy("kind", "key", "author_id").agg(
-        F.sum("price").alias("total_price"),
-        F.avg("price").alias("avg_price"),
+        exact_sum(F.col("price")).alias("total_price"),
+        exact_mean(F.col("price")).alias("avg_price"),
         F.count("title").alias("n_titled"),
     )
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,27 +33,18 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    When the setting is missing and the session runs in local mode, a private
-    temporary folder is set as the checkpoint folder. On a cluster a missing
-    setting is an error, because executors cannot see a machine-local folder.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``; a missing setting is an error."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
+    if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    folder = tempfile.mkdtemp(prefix="ledgerlake-ckpt-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

@@ -89,6 +89,10 @@ def write_single_csv(df: DataFrame, target: str, options: dict[str, str] | None
     parts = [n for n in list_names(spark, scratch) if n.startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {scratch}, found {parts}")
+    if path_exists(spark, target) and not is_file(spark, target):
+        # An earlier export of several parts: moved aside in one step and kept, because
+        # another run made it.
+        _replace_file(spark, target, f"{parent}/.replaced-{uuid.uuid4().hex}")
     _replace_file(spark, f"{scratch}/{parts[0]}", target)
     name = target.rsplit("/", 1)[1]
     checksum = f"{parent}/.{name}.crc"

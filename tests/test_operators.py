@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import coerce_types, drop_incomplete, impute_group_mean
@@ -10,14 +12,21 @@ from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.operators.ranking import number_rows
 from ledgerlake.operators.sessions import sessionize
 from ledgerlake.operators.sketches import heavy_hitters
+from ledgerlake.plans.weather import run_weather_imputed
 
 
-def test_join_summary_same_result_broadcast_or_shuffled(spark):
-    facts = spark.range(0, 1000).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
-    summary = facts.groupBy("k").agg(F.sum("v").alias("s"))
-    small = join_summary(facts, summary, "k", "left").collect()
-    big = join_summary(facts, summary, "k", "left", max_broadcast_rows=0).collect()
-    assert sorted(map(tuple, small)) == sorted(map(tuple, big))
+def test_results_follow_a_table_replaced_between_runs(spark, tmp_path):
+    def write(name, **columns):
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+
+    def reading(temperature):
+        write("weather", station_id=["s", "s"], date=["2024-01-01", "2024-01-02"],
+              temperature=[temperature, None], precipitation=[0.0, 0.0], wind_speed=[1.0, 1.0])
+        rows = run_weather_imputed(spark, str(tmp_path)).collect()
+        return sorted(r["temperature"] for r in rows)
+
+    assert reading(1.0) == [1.0, 1.0]
+    assert reading(100.0) == [100.0, 100.0]
 
 
 def test_number_rows_dense_with_ties_over_many_ranges(spark):
@@ -88,12 +97,11 @@ def test_numbering_paths_on_empty_input(spark):
     assert number_rows(empty, [F.col("k").asc()]).count() == 0
 
 
-def test_join_summary_fallback_with_a_hot_key(spark):
+def test_join_summary_with_a_hot_key(spark):
     facts = spark.range(0, 30000).select(
         F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 101).alias("k"),
         F.col("id").alias("v"))
     summary = facts.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    shuffled = join_summary(facts, summary, "k", "inner", max_broadcast_rows=0)
-    broadcast = join_summary(facts, summary, "k", "inner")
-    assert shuffled.count() == 30000
-    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))
+    joined = join_summary(facts, summary, "k", "inner")
+    assert joined.count() == 30000
+    assert joined.where("k = 0").select("n").distinct().count() == 1

@@ -17,15 +17,15 @@ def test_matches_brute_force(spark, tables_dir):
 
 
 def test_edge_words(spark):
-    rows = [(1, ["apple", "fig", "banana", None, "elephant", "kiwi", "ß", "straße", "🙂🙂🙂🙂"]),
+    rows = [(1, ["lantern", "oak", "river", None, "moss", "ß", "gießen", "🙂🙂🙂🙂"]),
             (2, None), (3, []), (4, ["a", "  ", "    "])]
     df = spark.createDataFrame(rows, WORD_BATCHES_SCHEMA)
     got = {r["batch_id"]: r["words"] for r in long_strings_upper(df).collect()}
-    assert got == {1: ["APPLE", "BANANA", "ELEPHANT", "KIWI", "STRASSE", "🙂🙂🙂🙂"],
+    assert got == {1: ["LANTERN", "RIVER", "MOSS", "GIESSEN", "🙂🙂🙂🙂"],
                    2: None, 3: [], 4: ["    "]}
 
 
 def test_string_column_form(spark):
-    df = spark.createDataFrame([("apple",), ("fig",), (None,), ("straße",)], "value string")
+    df = spark.createDataFrame([("copper",), ("tin",), (None,), ("gießen",)], "value string")
     got = [r[0] for r in long_strings_upper(df, "value").collect()]
-    assert got == ["APPLE", "STRASSE"]
+    assert got == ["COPPER", "GIESSEN"]

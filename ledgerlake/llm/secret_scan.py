@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.groups import stored
+
 MIN_LENGTH = 20
 CANDIDATE = r"[A-Za-z0-9+/_=\-]{20,}"
 WORDS_BEFORE, WORDS_AFTER = 3, 2
@@ -83,28 +85,34 @@ def add_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def train_forest(labelled: DataFrame, dictionary: DataFrame, label: str = "is_secret",
                  trees: int = 20, depth: int = 6, seed: int = 0,
-                 max_labelled: int = MAX_LABELLED) -> PipelineModel:
+                 max_labelled: int = MAX_LABELLED) -> PipelineModel | None:
     """A forest fitted on labelled candidates (columns of ``find_candidates`` and ``label`` 0 or 1).
 
-    Rows with a NULL label are ignored. At least one labelled row is needed.
+    Rows with a NULL label are ignored. Without any true secret there is no forest.
     """
     chosen = labelled.where(F.col(label).isNotNull()).withColumn(
         "label", F.col(label).cast("double")).orderBy(
         F.xxhash64("candidate", "before"), "candidate").limit(max_labelled)
+    rows = stored(add_features(chosen, dictionary).select("label", *FEATURES), "labelled-findings")
+    if rows.where("label = 1").isEmpty():
+        return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    return Pipeline(stages=[vector, forest]).fit(
-        add_features(chosen, dictionary).select("label", *FEATURES))
+    return Pipeline(stages=[vector, forest]).fit(rows)
 
 
-def scan_secrets(docs: DataFrame, forest: PipelineModel, dictionary: DataFrame,
+def scan_secrets(docs: DataFrame, forest: PipelineModel | None, dictionary: DataFrame,
                  doc_id: str = "doc_id", text: str = "text", path: str | None = None,
                  threshold: float = 0.5) -> DataFrame:
     """All candidates of ``docs`` with their probability of being a secret, and ``is_secret``.
 
-    Repeated documents report their findings each; a NULL id is kept as it is.
+    Repeated documents report their findings each; a NULL id is kept as it is. Without a forest every
+    probability is 0.
     """
     found = add_features(find_candidates(docs, doc_id, text, path), dictionary)
+    if forest is None:
+        return found.select("doc_id", "at", "candidate", F.lit(0.0).alias("probability"),
+                            F.lit(False).alias("is_secret"))
     chance = vector_to_array("probability").getItem(1)
     return forest.transform(found).select(
         "doc_id", "at", "candidate", chance.alias("probability"),

@@ -93,3 +93,5 @@ def test_secret_scan_tells_made_up_secrets_from_checksums(spark):
     forest = train_forest(labelled.where("doc_id % 2 = 0"), words, trees=5)
     judged = scan_secrets(docs.where("doc_id % 2 = 1"), forest, words).collect()
     assert {r.doc_id for r in judged if r.is_secret} == set(range(1, 60, 2))
+    assert train_forest(labelled.limit(0), words) is None
+    assert scan_secrets(docs, None, words).where("is_secret").count() == 0

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import housing, housing_jobs, library, persons, purchases, weather, weblogs
-from ledgerlake.plans import words
+from ledgerlake.plans import reports, words
 from ledgerlake.streaming import reports as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -23,4 +23,4 @@ def _collect(*modules) -> dict[str, Job]:
 
 
 JOBS: dict[str, Job] = _collect(housing, housing_jobs, library, persons, purchases, weather,
-                                weblogs, words, streams)
+                                weblogs, words, reports, streams)

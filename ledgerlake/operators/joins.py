@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.session import work_dir
+from ledgerlake.session import stored
 
 
 def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str],
@@ -18,6 +18,4 @@ def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str],
     otherwise joined by a shuffle whose skewed keys adaptive execution splits.
     Nothing is cached, so a later run sees changed tables.
     """
-    path = work_dir(summary.sparkSession, "summary")
-    summary.write.parquet(path)
-    return facts.join(summary.sparkSession.read.schema(summary.schema).parquet(path), on, how)
+    return facts.join(stored(summary, "summary"), on, how)

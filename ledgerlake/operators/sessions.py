@@ -1,74 +1,58 @@
 """Gap-based sessions per key that stay parallel even when one key is very hot.
 
-A plain ``Window.partitionBy(key).orderBy(ts)`` sends all rows of a key to
-one task. Sessions over time merge associatively, so the work is split:
-
-1. rows are cut by (key, time chunk); inside each chunk a small window finds
-   the local sessions, so a hot key is spread over as many tasks as it has
-   chunks;
-2. the local sessions (start and end only, not the rows) are ordered per key
-   and merged where the silence between them is at most the gap. Per key there
-   are at most span / gap + span / chunk local sessions, a bound set by time,
-   not by volume;
-3. each (key, chunk) gets a small map from local to merged session; the rows,
-   still clustered by (key, chunk) from step 1, look their session up in it;
-4. one aggregation per (key, session) gives the figures, with map-side partial
-   aggregation, and distinct counts de-duplicated by (key, session, value)
-   before they are counted.
+Two rows of a key in the same time slot, as wide as the gap, always belong to one
+session. So the rows are first added up per (key, slot, value), with partial sums in
+each task, and stored. Sessions are then found over the slots of a key, whose number
+is bounded by time and not by the number of rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _gap(minutes: int) -> Column:
-    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
-
-
-def _starts_after_gap(current: Column, previous: str, gap: Column) -> Column:
-    return F.when(F.col(previous).isNull() | (current > F.col(previous) + gap), 1).otherwise(0)
+from ledgerlake.functions.times import micros_since_1970
+from ledgerlake.operators.joins import join_summary
+from ledgerlake.session import stored
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
-               chunk: str = "hour", size_col: str | None = None,
-               distinct_col: str | None = None) -> DataFrame:
+               size_col: str | None = None, distinct_col: str | None = None) -> DataFrame:
     """One row per session: key, session_start, session_end, n_rows, [total_size], [n_distinct].
 
     A session starts at a key's first row and at every row more than the gap
     after the key's previous row; rows exactly one gap apart stay together.
+    Rows without a key or a time belong to no session.
     """
-    gap = _gap(gap_minutes)
-    w = Window.partitionBy(key, "_chunk").orderBy(ts)
-    rows = (
-        df.withColumn("_chunk", F.date_trunc(chunk, F.col(ts)))
-        .withColumn("_prev", F.lag(ts).over(w))
-        .withColumn("_new", _starts_after_gap(F.col(ts), "_prev", gap))
-        # A RANGE frame gives rows with equal timestamps the same session whatever their order.
-        .withColumn("_local", F.sum("_new").over(w.rangeBetween(Window.unboundedPreceding, 0)))
-    )
-
-    local = rows.groupBy(key, "_chunk", "_local").agg(
-        F.min(ts).alias("_start"), F.max(ts).alias("_end"))
-    w2 = Window.partitionBy(key).orderBy("_start")
-    merged = (
-        local.withColumn("_prev_end", F.lag("_end").over(w2))
-        .withColumn("_joins", _starts_after_gap(F.col("_start"), "_prev_end", gap))
-        .withColumn("_session", F.sum("_joins").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+    micros = micros_since_1970(ts, df.schema[ts].dataType.simpleString())
+    slot = micros - F.pmod(micros, F.lit(gap_minutes * 60_000_000))
+    value = F.col(distinct_col) if distinct_col else F.lit(None).cast("string")
+    size = F.col(size_col) if size_col else F.lit(None).cast("long")
+    parts = stored(
+        df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
+        .groupBy(key, slot.alias("_slot"), value.alias("_value"))
+        .agg(F.min(ts).alias("_start"), F.max(ts).alias("_end"),
+             F.count(F.lit(1)).alias("_rows"), F.sum(size).cast("long").alias("_size")),
+        "session_parts")
+
+    slots = parts.groupBy(key, "_slot").agg(F.min("_start").alias("_start"),
+                                            F.max("_end").alias("_end"))
+    in_time = Window.partitionBy(key).orderBy("_slot")
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+    silent = F.col("_start") > F.lag("_end").over(in_time) + gap
+    sessions = (
+        slots.withColumn("_new", F.when(silent, 1).otherwise(0))
+        .select(key, "_slot", F.sum("_new").over(in_time).alias("_session"))
     )
-    per_chunk = merged.groupBy(key, "_chunk").agg(
-        F.map_from_entries(F.collect_list(F.struct("_local", "_session"))).alias("_sessions"))
 
-    tagged = rows.join(per_chunk, [key, "_chunk"]).withColumn(
-        "_session", F.element_at(F.col("_sessions"), F.col("_local")))
     aggs = [
-        F.min(ts).alias("session_start"),
-        F.max(ts).alias("session_end"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.min("_start").alias("session_start"),
+        F.max("_end").alias("session_end"),
+        F.sum("_rows").alias("n_rows"),
     ]
     if size_col:
-        aggs.append(F.sum(size_col).cast("long").alias("total_size"))
+        aggs.append(F.sum("_size").alias("total_size"))
     if distinct_col:
-        aggs.append(F.count_distinct(distinct_col).alias("n_distinct"))
+        aggs.append(F.count_distinct("_value").alias("n_distinct"))
+    tagged = join_summary(parts, sessions, [key, "_slot"], "inner")
     return tagged.groupBy(key, "_session").agg(*aggs).drop("_session")

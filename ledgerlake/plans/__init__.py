@@ -9,6 +9,7 @@
 * ``library``       authors joined to books and the catalogue reports
 * ``purchases``     purchase records embedded in text files and the purchase report
 * ``persons``       name and city dictionaries, synthetic persons, NULL planting, exports
+* ``reports``       the traffic, weather and library reports together
 * ``words``         keeping long words and upper-casing them
 
 Every module has ``run_*`` functions taking (spark, tables_dir) and DuckDB SQL

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -26,7 +26,7 @@ from ledgerlake.plans.housing import (
     type_houses,
     typed_columns,
 )
-from ledgerlake.session import checkpointed, work_dir
+from ledgerlake.session import stored, work_dir
 from ledgerlake.sources.files import path_exists, read_utf16_csv, write_utf16_csv
 from ledgerlake.sources.jdbc import jdbc_scan, jdbc_sink
 from ledgerlake.sources.tables import merge_into_table, table_path, write_sorted_table
@@ -83,22 +83,62 @@ def quarantine_register(spark: SparkSession, source_path: str, houses_path: str,
     return spark.read.parquet(quarantine_path)
 
 
-def upsert_register(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
-    """Merge the clean register into the houses table keyed by house_id.
-
-    Among clean rows sharing an id the one latest in input order (file, then
-    row position within the file) wins.
-    """
+def clean_in_input_order(spark: SparkSession, source_path: str) -> DataFrame:
+    """The clean register with its input order: file, then row position within the file."""
     raw = spark.read.schema(RAW_HOUSES_SCHEMA).parquet(source_path).select(
         "*", F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
-    clean = raw.withColumns(typed_columns()).filter(is_complete())
+    return raw.withColumns(typed_columns()).filter(is_complete())
+
+
+def upsert_register(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
+    """Merge the clean register into the houses table keyed by house_id.
+
+    Among clean rows sharing an id the one latest in input order wins.
+    """
+    clean = clean_in_input_order(spark, source_path)
     latest = latest_per_key(clean, "house_id", ["_file", "_row"], HOUSE_COLUMNS)
     merge_into_table(latest, target_path, "house_id")
     return spark.read.parquet(target_path).select(*HOUSE_COLUMNS)
 
 
+def house_versions(clean: DataFrame) -> DataFrame:
+    """Every version of each building, in input order: its values, number, rows and changes.
+
+    Neighbouring rows of a building with the same ten values are one version. The rows
+    of one building are compared in one task, which sorts them on disk if need be.
+    """
+    one_house = Window.partitionBy("house_id")
+    in_order = one_house.orderBy("_file", "_row")
+    before = F.col("_before")
+    changed = F.concat_ws(",", *[F.when(F.col(c) != before[c], F.lit(c)) for c in HOUSE_COLUMNS])
+    starts = (
+        clean.withColumns({
+            "_before": F.lag(F.struct(*HOUSE_COLUMNS)).over(in_order),
+            "_at": F.row_number().over(in_order),
+            "_rows": F.count(F.lit(1)).over(one_house)})
+        .withColumn("changed", F.when(before.isNotNull(), changed))
+        .filter(F.col("changed").isNull() | (F.col("changed") != ""))
+    )
+    by_start = one_house.orderBy("_at")
+    next_start = F.lead("_at").over(by_start)
+    return starts.select(
+        *HOUSE_COLUMNS,
+        F.row_number().over(by_start).alias("version"),
+        (F.coalesce(next_start, F.col("_rows") + F.lit(1)) - F.col("_at")).alias("n_rows"),
+        "changed",
+        next_start.isNull().alias("is_current"),
+    )
+
+
+def write_history(spark: SparkSession, source_path: str, history_path: str) -> DataFrame:
+    """Replace the history table by all versions in the register at ``source_path``."""
+    versions = house_versions(clean_in_input_order(spark, source_path))
+    versions.write.mode("overwrite").parquet(history_path)
+    return spark.read.parquet(history_path)
+
+
 @dataclass
 class LoadResult:
     raw_rows: int
@@ -122,60 +162,39 @@ def housing_load(spark: SparkSession, source_path: str, clean_path: str) -> Load
 
 
 def housing_summaries(clean: DataFrame) -> DataFrame:
-    """All figures of the six summaries from one scan and one aggregation.
+    """Buildings and area range per region, town and build year, from one aggregation.
 
-    Each row is fanned out to four keys (the whole table, its region, its town,
-    its decade) and aggregated once per (kind, key), with map-side partial
-    aggregation. Year mean and median are only fed by the whole-table key.
-    The result has one row per region, town and decade plus one, so it is
-    checkpointed and the six small tables are cut from it.
+    The result has one row per combination that occurs, so the six summaries are
+    cut from it without another pass over the buildings.
     """
-    year = F.col("maintenance_year")
-    keys = F.array(
-        F.struct(F.lit("all").alias("kind"), F.lit(None).cast("string").alias("key")),
-        F.struct(F.lit("region").alias("kind"), F.col("region").alias("key")),
-        F.struct(F.lit("city").alias("kind"), F.col("locality_name").alias("key")),
-        F.struct(F.lit("decade").alias("kind"), decade_of(year).cast("string").alias("key")),
-    )
-    fanned = clean.select(
-        F.inline(keys), year.alias("year"), "square",
-        F.col("description").isNotNull().alias("has_description"),
-    )
-    whole = F.col("kind") == "all"
-    return fanned.groupBy("kind", "key").agg(
-        F.count_if("has_description").alias("count_object"),
-        F.avg(F.when(whole, F.col("year"))).alias("average_year"),
-        F.median(F.when(whole, F.col("year"))).cast("double").alias("median_year"),
+    return clean.groupBy("region", "locality_name", "maintenance_year").agg(
+        F.count("description").alias("n"),
         F.max("square").alias("max_square"),
         F.min("square").alias("min_square"),
     )
 
 
 def _marts(clean: DataFrame) -> dict[str, DataFrame]:
-    """The six summary tables, cut from one checkpointed aggregation."""
-    figures = checkpointed(housing_summaries(clean))
+    """The six summary tables, cut from one stored aggregation."""
+    figures = stored(housing_summaries(clean), "housing_summaries")
+    year, n = F.col("maintenance_year"), F.col("n")
 
-    def kind(k: str) -> DataFrame:
-        return figures.filter(F.col("kind") == k)
+    def count_by(key: F.Column | str, name: str) -> DataFrame:
+        return figures.groupBy(key).agg(F.sum(n).alias(name))
 
-    regions = kind("region").select(F.col("key").alias("region"), "count_object",
-                                    "max_square", "min_square")
-    cities = kind("city").select(F.col("key").alias("locality_name"), "count_object")
-    whole = kind("all")
-    # Global aggregates over the (at most one) whole-table row: one row even for no houses.
+    def top(key: str) -> DataFrame:
+        order = [F.col("count_object").desc(), F.col(key).asc()]
+        return top_k(count_by(key, "count_object"), 10, order).select(key, "count_object")
+
+    by_year = count_by("maintenance_year", "n")
     return {
-        "avg_year": whole.agg(F.max("average_year").alias("average_year")),
-        "median_year": whole.agg(F.max("median_year").alias("median_year")),
-        "top_regions": top_k(regions.select("region", "count_object"), 10,
-                             [F.col("count_object").desc(), F.col("region").asc()])
-        .select("region", "count_object"),
-        "top_cities": top_k(cities, 10,
-                            [F.col("count_object").desc(), F.col("locality_name").asc()])
-        .select("locality_name", "count_object"),
-        "buildings_max_min": regions.select("region", "max_square", "min_square"),
-        "building_in_yer": kind("decade").select(
-            F.col("key").cast("int").alias("decade"),
-            F.col("count_object").alias("count_description")),
+        "avg_year": by_year.agg(F.try_divide(F.sum(year * n), F.sum(n)).alias("average_year")),
+        "median_year": by_year.agg(F.percentile(year, 0.5, n).alias("median_year")),
+        "top_regions": top("region"),
+        "top_cities": top("locality_name"),
+        "buildings_max_min": figures.groupBy("region").agg(
+            F.max("max_square").alias("max_square"), F.min("min_square").alias("min_square")),
+        "building_in_yer": count_by(decade_of(year).alias("decade"), "count_description"),
     }
 
 
@@ -188,8 +207,7 @@ def build_marts(clean: DataFrame, out_dir: str) -> DataFrame:
     spark = clean.sparkSession
     for name, mart in _marts(clean).items():
         first = mart.columns[0]
-        # The marts are cut from the small checkpointed summary, so gathering
-        # one into a single task needs no shuffle.
+        # At most one row per region or decade is left to write.
         mart.coalesce(1).sortWithinPartitions(first).write.mode("overwrite").parquet(
             f"{out_dir}/{name}")
     return read_marts_long(spark, out_dir)
@@ -279,6 +297,11 @@ def run_houses_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_register(spark, table_path(tables_dir, "houses"), f"{base}/houses")
 
 
+def run_houses_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_history(spark, table_path(tables_dir, "houses"),
+                         work_dir(spark, "houses_history") + "/versions")
+
+
 def run_houses_sorted_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "houses_sorted_table")
     raw = spark.read.schema(RAW_HOUSES_SCHEMA).parquet(table_path(tables_dir, "houses"))

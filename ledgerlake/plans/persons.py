@@ -108,6 +108,16 @@ def run_city_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_dictionary(read_city_lines(spark, tables_dir), min_len=0)
 
 
+def run_person_generator(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 42,
+                         as_of: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """Generate ``n`` persons, export them as one dated CSV file and return it read back."""
+    names = name_dictionary(read_name_lines(spark, tables_dir), min_len=5)
+    cities = city_dictionary(read_city_lines(spark, tables_dir), min_len=7)
+    people = generate_persons(spark, n, names, cities, seed, as_of)
+    path = export_persons(spark, people, work_dir(spark, "person_generator"), as_of)
+    return read_csv(spark, path, PERSON_SCHEMA, {"multiLine": "true"})
+
+
 def run_inject_nulls(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     return inject_nulls(read_authors(spark, tables_dir), "author_id", AUTHOR_NULL_COLUMNS, seed)
 

@@ -193,6 +193,37 @@ def station_coverage(readings: DataFrame) -> DataFrame:
     )
 
 
+def daily_series(readings: DataFrame) -> DataFrame:
+    """One row per station and day from its first to its last dated reading, without gaps.
+
+    A day's measures are the means of its readings. Where a day has none, the
+    station's all-time mean stands in, which also counts undated readings. The raw
+    readings are added up per station and day first, so the windows run over days.
+    """
+    days = readings.filter(F.col("station_id").isNotNull()).groupBy("station_id", "date").agg(
+        F.count(F.lit(1)).alias("_readings"),
+        *[F.sum(m).alias(f"_sum_{m}") for m in MEASURES],
+        *[F.count(m).alias(f"_n_{m}") for m in MEASURES],
+    )
+    station = Window.partitionBy("station_id")
+    dated = (
+        days.withColumns({
+            f"_mean_{m}": F.try_divide(F.sum(f"_sum_{m}").over(station),
+                                       F.sum(f"_n_{m}").over(station)) for m in MEASURES})
+        .filter(F.col("date").isNotNull())
+        .withColumn("_next", F.lead("date").over(station.orderBy("date")))
+    )
+    last_before_next = F.coalesce(F.date_sub("_next", 1), F.col("date"))
+    filled = dated.withColumn("_day", F.explode(F.sequence("date", last_before_next)))
+    read = F.col("_day") == F.col("date")
+    return filled.select(
+        "station_id", F.col("_day").alias("date"),
+        F.when(read, F.col("_readings")).otherwise(0).alias("n_readings"),
+        *[F.coalesce(F.when(read, F.try_divide(F.col(f"_sum_{m}"), F.col(f"_n_{m}"))),
+                     F.col(f"_mean_{m}")).alias(m) for m in MEASURES],
+    )
+
+
 def weather_figures(imputed: DataFrame) -> DataFrame:
     """Monthly mean temperatures and precipitation per (station, year) from one aggregation."""
     keys = F.array(
@@ -248,6 +279,10 @@ def run_weather_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_readings(spark, table_path(tables_dir, "weather"), out + "/readings")
 
 
+def run_weather_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_series(_readings(spark, tables_dir))
+
+
 def run_station_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_means(_readings(spark, tables_dir))
 
@@ -406,3 +441,18 @@ UNION ALL
 SELECT 'monthly_mean_temperature', CAST(NULL AS INTEGER), CAST(month AS VARCHAR), avg_temperature
 FROM ({MONTHLY_MEAN_TEMPERATURE_SQL}) m
 """
+
+WEATHER_DAILY_SERIES_SQL = f"""
+WITH r AS (SELECT * FROM ({WEATHER_LOAD_SQL}) w WHERE station_id IS NOT NULL),
+m AS (SELECT station_id, avg(temperature) AS t, avg(precipitation) AS p, avg(wind_speed) AS w
+      FROM r GROUP BY station_id),
+span AS (SELECT station_id, unnest(generate_series(min("date"), max("date"), INTERVAL 1 DAY)) AS day
+         FROM r WHERE "date" IS NOT NULL GROUP BY station_id)
+SELECT span.station_id, CAST(day AS DATE) AS date, count(r.station_id) AS n_readings,
+       coalesce(avg(temperature), any_value(m.t)) AS temperature,
+       coalesce(avg(precipitation), any_value(m.p)) AS precipitation,
+       coalesce(avg(wind_speed), any_value(m.w)) AS wind_speed
+FROM span JOIN m ON m.station_id = span.station_id
+LEFT JOIN r ON r.station_id = span.station_id AND r."date" = CAST(day AS DATE)
+GROUP BY 1, 2
+"""

@@ -20,7 +20,7 @@ from ledgerlake.functions.draws import uniform_int
 from ledgerlake.operators.ranking import running_max_before, top_k
 from ledgerlake.operators.sessions import sessionize
 from ledgerlake.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from ledgerlake.session import checkpointed, work_dir
+from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table, table_path
 
 LOG_COLUMNS = ["ip", "timestamp", "method", "url", "response_code", "response_size"]
@@ -97,6 +97,25 @@ def requests_by_hour(logs: DataFrame) -> DataFrame:
     )
 
 
+def page_traffic(logs: DataFrame) -> DataFrame:
+    """Use of every page: requests, clients, missing and failed answers, bytes, latest times.
+
+    A page is the url without its query string and fragment; requests without a url
+    share the page NULL.
+    """
+    page = F.substring_index(F.substring_index("url", "?", 1), "#", 1)
+    code = F.col("response_code")
+    return logs.groupBy(page.alias("page")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_distinct("ip").alias("n_clients"),
+        F.count_if(code == 404).alias("n_not_found"),
+        F.count_if(code == 500).alias("n_errors"),
+        F.sum("response_size").cast("long").alias("total_bytes"),
+        F.max(F.when(code == 200, F.col("timestamp"))).alias("last_ok"),
+        F.max(F.when(code == 404, F.col("timestamp"))).alias("last_not_found"),
+    )
+
+
 def error_rate_by_ip(logs: DataFrame) -> DataFrame:
     n_req = F.count("response_code")
     n_err = F.count_if(F.col("response_code").isin(ERROR_CODES))
@@ -258,55 +277,23 @@ def generate_web_logs(spark: SparkSession, n: int, seed: int, as_of: dt.date,
     )
 
 
-def traffic_figures(logs: DataFrame) -> DataFrame:
-    """The figures of the four traffic reports from one scan and one aggregation.
-
-    Each row is fanned out to (report, key) pairs: its client, its method, its
-    day and the whole log. One aggregation with map-side partials counts
-    methods, 404 answers and bytes per pair.
-    """
-    keys = F.array(
-        F.struct(F.lit("top_ips").alias("report"), F.col("ip").alias("key")),
-        F.struct(F.lit("requests_by_method").alias("report"), F.col("method").alias("key")),
-        F.struct(F.lit("status_404").alias("report"), F.lit(None).cast("string").alias("key")),
-        F.struct(F.lit("bytes_by_day").alias("report"),
-                 F.date_format(day_of(), "yyyy-MM-dd").alias("key")),
-    )
-    fanned = logs.select(F.inline(keys), "method", "response_code", "response_size")
-    return fanned.groupBy("report", "key").agg(
-        F.count("method").alias("n_method"),
-        F.count_if(F.col("response_code") == 404).alias("n_404"),
-        F.sum("response_size").cast("long").alias("n_bytes"),
-    )
-
-
 def web_log_report(logs: DataFrame) -> DataFrame:
     """The four traffic reports in one long table: report, key, value.
 
-    The figures are aggregated once and checkpointed (one row per client, method
-    and day plus one); the busiest clients are a top-k over the client rows.
+    Each report reads its own few columns and adds them up before any shuffle.
     """
-    figures = checkpointed(traffic_figures(logs))
-
-    def part(report: str, value: str) -> DataFrame:
-        return figures.filter(F.col("report") == report).select(
-            "report", "key", F.col(value).alias("value"))
-
-    busiest = top_k(
-        figures.filter(F.col("report") == "top_ips").select("report", "key", "n_method"),
-        10, [F.col("n_method").desc(), F.col("key").asc()],
-    ).select("report", "key", F.col("n_method").alias("value"))
-    # A global aggregate over the (at most one) whole-log row always gives one row,
-    # so an empty log still reports 0 answers with 404.
-    status_404 = figures.filter(F.col("report") == "status_404").agg(
-        F.lit("status_404").alias("report"), F.lit(None).cast("string").alias("key"),
-        F.coalesce(F.sum("n_404"), F.lit(0)).alias("value"))
-    out = (
-        busiest.unionByName(part("requests_by_method", "n_method"))
-        .unionByName(status_404)
-        .unionByName(part("bytes_by_day", "n_bytes"))
+    def part(report: str, rows: DataFrame, key: F.Column, value: str) -> DataFrame:
+        return rows.select(F.lit(report).alias("report"), key.cast("string").alias("key"),
+                           F.col(value).cast("long").alias("value"))
+
+    return (
+        part("top_ips", top_ips(logs), F.col("ip"), "request_count")
+        .unionByName(part("requests_by_method", requests_by_method(logs), F.col("method"),
+                          "method_count"))
+        .unionByName(part("status_404", status_count(logs, 404), F.lit(None), "n_requests"))
+        .unionByName(part("bytes_by_day", response_size_by_day(logs),
+                          F.date_format("date", "yyyy-MM-dd"), "total_response_size"))
     )
-    return out.select("report", "key", F.col("value").cast("long"))
 
 
 # Runners over a folder of tables.
@@ -335,6 +322,10 @@ def run_requests_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests_by_hour(read_web_logs(spark, tables_dir))
 
 
+def run_page_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_traffic(read_web_logs(spark, tables_dir))
+
+
 def run_error_rate_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return error_rate_by_ip(read_web_logs(spark, tables_dir))
 
@@ -462,3 +453,13 @@ SELECT CAST(hour("timestamp") AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS n
        CAST(sum(response_size) AS BIGINT) AS total_bytes
 FROM web_logs GROUP BY 1
 """
+
+PAGE_TRAFFIC_SQL = """
+SELECT split_part(split_part(url, '?', 1), '#', 1) AS page, count(*) AS n_requests,
+       count(DISTINCT ip) AS n_clients, count(*) FILTER (response_code = 404) AS n_not_found,
+       count(*) FILTER (response_code = 500) AS n_errors,
+       CAST(sum(response_size) AS BIGINT) AS total_bytes,
+       max("timestamp") FILTER (response_code = 200) AS last_ok,
+       max("timestamp") FILTER (response_code = 404) AS last_not_found
+FROM web_logs GROUP BY 1
+"""

@@ -51,8 +51,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(_path(spark, folder)))
 
 
-def _replace_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` onto ``dst`` in one rename, replacing an older ``dst``."""
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` in one rename, replacing an older file ``dst``."""
     jvm = _jvm(spark)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src_p, dst_p = _path(spark, src), _path(spark, dst)
@@ -92,8 +92,8 @@ def write_single_csv(df: DataFrame, target: str, options: dict[str, str] | None
     if path_exists(spark, target) and not is_file(spark, target):
         # An earlier export of several parts: moved aside in one step and kept, because
         # another run made it.
-        _replace_file(spark, target, f"{parent}/.replaced-{uuid.uuid4().hex}")
-    _replace_file(spark, f"{scratch}/{parts[0]}", target)
+        move(spark, target, f"{parent}/.replaced-{uuid.uuid4().hex}")
+    move(spark, f"{scratch}/{parts[0]}", target)
     name = target.rsplit("/", 1)[1]
     checksum = f"{parent}/.{name}.crc"
     if path_exists(spark, checksum):
@@ -143,6 +143,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
     return reader.csv(path)
 
 
+# CSV tables that read back exactly: text may hold line breaks, an empty field is NULL and
+# a quoted empty one is empty text. The reader needs a mark for NULL that no text equals.
+CSV_TABLE_OPTIONS = {
+    **CSV_TEXT_OPTIONS,
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+NULL_MARK = "\u0001NULL\u0001"
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a folder of UTF-8 CSV files with headers, in parallel."""
+    df.write.option("header", "true").options(**CSV_TABLE_OPTIONS).csv(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files with a header and a declared schema, line breaks in text included.
+
+    Such a file is read by one task; the number of files gives the parallelism.
+    """
+    return read_csv(spark, path, schema,
+                    {**CSV_TABLE_OPTIONS, "multiLine": "true", "nullValue": NULL_MARK})
+
+
 # Options of the register's source format: UTF-16LE text whose quoted fields
 # may contain separators, line breaks and doubled quotes.
 UTF16_CSV_OPTIONS = {

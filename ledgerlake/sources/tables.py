@@ -1,14 +1,15 @@
-"""Reading the input tables of a data folder, one Parquet dataset per table."""
+"""Reading the input tables of a data folder, and writing sorted and merged tables."""
 
 from __future__ import annotations
 
 import os
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerlake.session import checkpointed
-from ledgerlake.sources.files import path_exists
+from ledgerlake.sources.files import list_names, move, path_exists, read_csv_table
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -17,7 +18,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: StructType | None = None) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``; with ``schema`` no type is inferred."""
+    """Read table ``name`` from ``tables_dir``; with ``schema`` no type is inferred.
+
+    Where there is no ``<name>.parquet`` but a ``<name>.csv`` (one file or a folder of
+    files with headers), that is read; it needs the schema.
+    """
+    if schema is not None and not path_exists(spark, table_path(tables_dir, name)):
+        csv = os.path.join(tables_dir, f"{name}.csv")
+        if path_exists(spark, csv):
+            return read_csv_table(spark, csv, schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -55,14 +64,31 @@ def merge_into_table(updates: DataFrame, path: str, key: str) -> None:
 
     Rows of the table whose key appears in ``updates`` are replaced, all others
     are kept, and an absent table is created. Merging the same updates twice
-    leaves the same rows. The merged rows are checkpointed before the table is
-    rewritten, so the rewrite never reads the files it replaces.
+    leaves the same rows.
+
+    The merged table is written beside the old one and takes its place only when
+    complete, so a merge that fails leaves the table as it was. The old table is
+    kept as ``<path>.replaced-<n>``; remove such copies when no reader needs them.
+    If a stop between the two renames leaves only that copy, the next merge fails
+    and names it, rather than starting an empty table.
     """
     spark = updates.sparkSession
-    if path_exists(spark, path):
+    path = path.rstrip("/")
+    parent, name = os.path.dirname(path) or ".", os.path.basename(path)
+    replaced = []
+    if path_exists(spark, parent):
+        replaced = [int(n.rsplit("-", 1)[1]) for n in list_names(spark, parent)
+                    if re.fullmatch(re.escape(name) + r"\.replaced-\d+", n)]
+    exists = path_exists(spark, path)
+    if replaced and not exists:
+        raise RuntimeError(f"{path} is missing but {path}.replaced-{max(replaced)} is there: "
+                           "rename it back, or move it away to start a new table")
+    merged = updates
+    if exists:
         current = spark.read.schema(updates.schema).parquet(path)
-        kept = current.join(updates.select(key), key, "left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    checkpointed(merged).write.mode("overwrite").parquet(path)
+        merged = current.join(updates.select(key), key, "left_anti").unionByName(updates)
+    complete = f"{path}.merged-{uuid.uuid4().hex}"
+    merged.write.parquet(complete)
+    if exists:
+        move(spark, path, f"{path}.replaced-{max(replaced, default=0) + 1}")
+    move(spark, complete, path)

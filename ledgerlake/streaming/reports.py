@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.parse import strict_date
+from ledgerlake.functions.times import micros_since_1970
 from ledgerlake.plans.weather import RAW_WEATHER_SCHEMA
 from ledgerlake.plans.weblogs import WEB_LOG_SCHEMA
 from ledgerlake.session import work_dir
@@ -74,15 +75,20 @@ def start_hourly_watermark(spark: SparkSession, source: str, result: str, checkp
     micro-batches are dropped; state for closed hours is released.
     """
     logs = file_stream(spark, source, WEB_LOG_SCHEMA, max_files_per_trigger)
-    # Watermarks need a zoned timestamp: the zone-less time is read in the
-    # session zone and the hour bounds are turned back into zone-less times.
+    # Watermarks need a zoned timestamp. The zone-less time is read as UTC, whatever the
+    # session's zone, so no hour is skipped or doubled when clocks change.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def without_zone(instant: str) -> F.Column:
+        return epoch + F.make_dt_interval(secs=F.unix_seconds(F.col(instant)))
+
     hourly = (
-        logs.withColumn("_event", F.col("timestamp").cast("timestamp"))
+        logs.withColumn("_event", F.timestamp_micros(micros_since_1970("timestamp")))
         .withWatermark("_event", lateness)
         .groupBy(F.window("_event", "1 hour"))
         .agg(F.count(F.lit(1)).alias("n_requests"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-                F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+        .select(without_zone("window.start").alias("hour_start"),
+                without_zone("window.end").alias("hour_end"),
                 "n_requests")
     )
     writer = (

@@ -147,3 +147,29 @@ def test_daily_run_fails_without_building_marts(spark, tmp_path):
     with pytest.raises(Exception):
         J.housing_daily_run(spark, str(tmp_path / "missing.parquet"), base)
     assert not os.path.exists(os.path.join(base, "marts"))
+
+
+def test_history_numbers_versions_and_names_changes(spark, tmp_path):
+    # Made-up houses: 1 is revised and later changed back, 2 comes twice unchanged.
+    def house(house_id, square, region="R"):
+        return (house_id, 1.0, 2.0, "1950", square, "5", region, "T", "A", "D")
+    rows = [house(1, "10"), house(2, "7"), house(1, "10.0"), house(1, "20", "S"), house(2, "7"),
+            house(1, "10"), house(3, "n/a")]
+    source = str(tmp_path / "houses.parquet")
+    spark.createDataFrame(rows, H.RAW_HOUSES_SCHEMA).coalesce(1).write.parquet(source)
+    for _ in range(2):
+        history = J.write_history(spark, source, str(tmp_path / "history"))
+        got = history.select("house_id", "version", "square", "n_rows", "changed", "is_current")
+        assert sorted(map(tuple, got.collect())) == [
+            (1, 1, 10.0, 2, None, False), (1, 2, 20.0, 1, "square,region", False),
+            (1, 3, 10.0, 1, "square,region", True), (2, 1, 7.0, 2, None, True)]
+
+
+def test_current_versions_are_the_upserted_houses(spark, tables_dir, tmp_path):
+    source = table_path(tables_dir, "houses")
+    history = J.write_history(spark, source, str(tmp_path / "history"))
+    current = history.filter("is_current").select(*H.HOUSE_COLUMNS)
+    houses = J.upsert_register(spark, source, str(tmp_path / "houses"))
+    assert current.exceptAll(houses).isEmpty() and houses.exceptAll(current).isEmpty()
+    n_clean = H.clean_houses(H.type_houses(J.read_register(spark, source))).count()
+    assert history.selectExpr("sum(n_rows)").first()[0] == n_clean

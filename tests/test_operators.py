@@ -4,6 +4,7 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import coerce_types, drop_incomplete, impute_group_mean
@@ -13,6 +14,7 @@ from ledgerlake.operators.ranking import number_rows
 from ledgerlake.operators.sessions import sessionize
 from ledgerlake.operators.sketches import heavy_hitters
 from ledgerlake.plans.weather import run_weather_imputed
+from ledgerlake.sources.tables import merge_into_table
 
 
 def test_results_follow_a_table_replaced_between_runs(spark, tmp_path):
@@ -56,6 +58,57 @@ def test_sessions_cross_several_chunks(spark):
     assert got == [("a", times[0], times[5], 6, 60, 2), ("a", times[6], times[6], 1, 10, 1)]
 
 
+def test_sessions_of_a_very_busy_client(spark):
+    # One client sends 60,000 requests in 20 hours, with one silence of 31 minutes.
+    t0 = dt.datetime(2024, 2, 1)
+    second = F.col("id") + F.when(F.col("id") >= 30_000, 31 * 60).otherwise(0)
+    df = spark.range(0, 60_000).select(
+        F.lit("busy").alias("k"),
+        (F.lit(t0) + F.make_dt_interval(secs=second)).cast("timestamp_ntz").alias("ts"),
+        (F.col("id") % 7).cast("string").alias("url"), F.lit(1).alias("size"))
+    got = sorted(tuple(r) for r in sessionize(df, "k", "ts", 30, size_col="size",
+                                               distinct_col="url").collect())
+    end = t0 + dt.timedelta(seconds=29_999)
+    again = end + dt.timedelta(seconds=31 * 60 + 1)
+    assert got == [("busy", t0, end, 30_000, 30_000, 7),
+                   ("busy", again, again + dt.timedelta(seconds=29_999), 30_000, 30_000, 7)]
+
+
+def test_sessions_ignore_clock_changes(spark):
+    # In New York, clocks jump from 02:00 to 03:00 on this day; these times have no zone.
+    times = [dt.datetime(2024, 3, 10, h, 30) for h in (1, 2, 3)]
+    df = spark.createDataFrame([("a", t) for t in times], "k string, ts timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = sorted(tuple(r) for r in sessionize(df, "k", "ts", 30).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [("a", t, t, 1) for t in times]
+
+
+def test_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "t")
+    merge_into_table(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), path, "k")
+    broken = spark.range(2, 4).select(
+        F.col("id").alias("k"),
+        F.when(F.col("id") == 3, F.raise_error(F.lit("stop"))).otherwise("new").alias("v"))
+    with pytest.raises(Exception, match="stop"):
+        merge_into_table(broken, path, "k")
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, "a"), (2, "b")]
+    merge_into_table(spark.createDataFrame([(2, "new"), (3, "c")], "k long, v string"), path, "k")
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [
+        (1, "a"), (2, "new"), (3, "c")]
+
+
+def test_merge_refuses_a_new_table_beside_a_replaced_one(spark, tmp_path):
+    path, updates = tmp_path / "t", spark.createDataFrame([(1, "a")], "k long, v string")
+    merge_into_table(updates, str(path), "k")
+    path.rename(tmp_path / "t.replaced-1")
+    with pytest.raises(RuntimeError, match="replaced-1"):
+        merge_into_table(updates, str(path), "k")
+
+
 def test_heavy_hitters_on_skewed_key(spark):
     hot = [("hot",)] * 3000
     warm = [("warm",)] * 150

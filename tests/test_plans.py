@@ -8,6 +8,7 @@ from ledgerlake.plans import purchases as P
 from ledgerlake.plans import weather as WX
 from ledgerlake.plans import weblogs as W
 from ledgerlake.plans import words as WD
+from ledgerlake.plans.housing_jobs import housing_summaries
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas",
                 "FlatMapGroupsInPandas", "PythonMapInArrow")
@@ -73,7 +74,17 @@ def test_columns_pruned_for_narrow_reports(spark, sf, capsys):
     assert "url" not in read and "method" not in read
 
 
-def test_traffic_report_reads_the_log_once(spark, sf, capsys):
-    # The figures are aggregated in one scan and checkpointed; the report reads them only.
+def test_traffic_report_multiplies_no_rows(spark, sf, capsys):
     plan = _plan(W.run_web_log_report(spark, sf), capsys)
-    assert "web_logs.parquet" not in plan
+    assert "Generate" not in plan and "Expand" not in plan
+
+
+def test_housing_summaries_multiply_no_rows(spark, sf, capsys):
+    clean = H.clean_houses(H.type_houses(H.read_raw_houses(spark, sf)))
+    plan = _plan(housing_summaries(clean), capsys)
+    assert "Generate" not in plan and "Expand" not in plan
+
+
+def test_sessions_read_the_log_once(spark, sf, capsys):
+    # The log is added up and stored when the job is called; its plan reads that only.
+    assert "web_logs.parquet" not in _plan(W.run_web_log_sessions(spark, sf), capsys)

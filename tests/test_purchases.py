@@ -118,7 +118,7 @@ def test_embedded_json_scan_over_text_files(spark, tmp_path):
         '[\n{"item": "x", "category": "c", "price": 2.0, "quantity": 1},\n'
         '{"item": "y", "category": "c", "price": 3.0, "quantity": 2}\n]\n')
     recs = embedded_json_scan(spark, str(tmp_path), P.PURCHASE_FIELDS)
-    got = [(r["item"], r["quantity"]) for r in recs.orderBy("file_name", "seq").collect()]
+    got = [(r["item"], r["quantity"]) for r in recs.orderBy("file_name", "line_no").collect()]
     assert got == [("x", 1), ("y", 2)]
 
 
@@ -140,7 +140,7 @@ def test_text_lines_keep_file_order_across_splits(spark, tmp_path):
     try:
         lines = read_text_lines(spark, str(tmp_path))
         assert lines.rdd.getNumPartitions() > 4
-        rows = lines.orderBy("file_name", "seq").collect()
+        rows = lines.orderBy("file_name", "line_no").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     big = [r["line"] for r in rows if r["file_name"].endswith("big.txt")]
@@ -156,3 +156,36 @@ def test_records_can_fail_on_rejects(spark):
     with pytest.raises(ValueError):
         embedded_records(bad, P.PURCHASE_FIELDS, on_reject="fail")
     assert embedded_records(good, P.PURCHASE_FIELDS, on_reject="fail").count() == 1
+
+
+def test_every_text_file_has_its_own_report(spark, tmp_path):
+    # Made-up purchases in two files, and a file without a record.
+    folder = tmp_path / "files"
+    texts = {
+        "a b/1": ['[', '{"item": "rope", "category": "deck", "price": 2.5, "quantity": 2},',
+                  '{"item": "hook", "category": "deck", "price": 0.5, "quantity": 1},',
+                  '{"item": "broken', '{"item": "x"} {"item": "y"}', ']'],
+        "c": ['{"item": "lamp", "category": null, "price": 3, "quantity": 3}'],
+        "empty": ['[', ']'],
+    }
+    lines = spark.createDataFrame(
+        [(name, i, line) for name, rows in texts.items() for i, line in enumerate(rows)],
+        "name string, i int, value string")
+    lines.repartition("name").sortWithinPartitions("name", "i").select("name", "value") \
+        .write.partitionBy("name").text(str(folder))
+    report = P.report_files(spark, str(folder), str(tmp_path / "out"), name_column="name")
+    assert set(map(tuple, report.collect())) == {
+        ("a b/1", "total_revenue", None, None, 5.5),
+        ("a b/1", "items_by_category", "deck", "rope, hook", None),
+        ("a b/1", "expensive_purchases", "2", "rope", 2.5),
+        ("a b/1", "average_price_by_category", "deck", None, 1.5),
+        ("a b/1", "top_category", "deck", None, 3.0),
+        ("c", "total_revenue", None, None, 9.0),
+        ("c", "items_by_category", None, "lamp", None),
+        ("c", "expensive_purchases", "1", "lamp", 3.0),
+        ("c", "average_price_by_category", None, None, 3.0),
+        ("c", "top_category", None, None, 3.0),
+        ("empty", "total_revenue", None, None, 0.0),
+    }
+    assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 1
+    assert spark.read.text(str(tmp_path / "out/report")).count() == 11

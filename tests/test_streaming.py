@@ -64,3 +64,20 @@ def test_hourly_watermark_drops_late_rows(spark, tmp_path):
     assert 16 not in got
     rows = spark.read.parquet(result)
     assert rows.count() == rows.select("hour_start").distinct().count()
+
+
+def test_hours_do_not_move_with_the_clocks(spark, tmp_path):
+    # In New York, clocks jump from 02:00 to 03:00 on this day; log times have no zone.
+    times = [dt.datetime(2024, 3, 10, h, 30) for h in (1, 2, 3, 9)]
+    rows = [("10.0.0.1", t, "GET", "/", 200, 100) for t in times]
+    landing, result, ckpt = (str(tmp_path / n) for n in ("landing", "result", "ckpt"))
+    spark.createDataFrame(rows, WEB_LOG_SCHEMA).coalesce(1).write.parquet(landing)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        run_to_end(R.start_hourly_watermark(spark, landing, result, ckpt))
+        got = sorted(tuple(r) for r in spark.read.parquet(result).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    day = dt.datetime(2024, 3, 10)
+    assert got == [(day.replace(hour=h), day.replace(hour=h + 1), 1) for h in (1, 2, 3)]

@@ -6,6 +6,7 @@ from tests.sqlcheck import assert_same
 CASES = [
     (WX.run_station_coverage, WX.STATION_COVERAGE_SQL),
     (WX.run_weather_load, WX.WEATHER_LOAD_SQL),
+    (WX.run_weather_daily_series, WX.WEATHER_DAILY_SERIES_SQL),
     (WX.run_station_means, WX.STATION_MEANS_SQL),
     (WX.run_weather_imputed, WX.WEATHER_IMPUTED_SQL),
     (WX.run_attach_station_means, WX.ATTACH_STATION_MEANS_SQL),

@@ -11,6 +11,7 @@ CASES = [
     (W.run_status_count, W.STATUS_COUNT_SQL),
     (W.run_response_size_by_day, W.RESPONSE_SIZE_BY_DAY_SQL),
     (W.run_status_by_day, W.STATUS_BY_DAY_SQL),
+    (W.run_page_traffic, W.PAGE_TRAFFIC_SQL),
     (W.run_error_rate_by_ip, W.ERROR_RATE_BY_IP_SQL),
     (W.run_web_logs_validation, W.WEB_LOGS_VALIDATION_SQL),
     (W.run_web_logs_load, W.WEB_LOGS_LOAD_SQL),

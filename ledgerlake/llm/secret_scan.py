@@ -101,19 +101,28 @@ def train_forest(labelled: DataFrame, dictionary: DataFrame, label: str = "is_se
     return Pipeline(stages=[vector, forest]).fit(rows)
 
 
-def scan_secrets(docs: DataFrame, forest: PipelineModel | None, dictionary: DataFrame,
-                 doc_id: str = "doc_id", text: str = "text", path: str | None = None,
-                 threshold: float = 0.5) -> DataFrame:
-    """All candidates of ``docs`` with their probability of being a secret, and ``is_secret``.
+def judge_candidates(found: DataFrame, forest: PipelineModel | None, dictionary: DataFrame,
+                     threshold: float = 0.5) -> DataFrame:
+    """Rows of ``find_candidates`` with their probability of being a secret, and ``is_secret``.
 
-    Repeated documents report their findings each; a NULL id is kept as it is. Without a forest every
+    ``found`` is read twice, so it should be a written table. Without a forest every
     probability is 0.
     """
-    found = add_features(find_candidates(docs, doc_id, text, path), dictionary)
     if forest is None:
         return found.select("doc_id", "at", "candidate", F.lit(0.0).alias("probability"),
                             F.lit(False).alias("is_secret"))
     chance = vector_to_array("probability").getItem(1)
-    return forest.transform(found).select(
+    return forest.transform(add_features(found, dictionary)).select(
         "doc_id", "at", "candidate", chance.alias("probability"),
         (chance >= threshold).alias("is_secret"))
+
+
+def scan_secrets(docs: DataFrame, forest: PipelineModel | None, dictionary: DataFrame,
+                 doc_id: str = "doc_id", text: str = "text", path: str | None = None,
+                 threshold: float = 0.5) -> DataFrame:
+    """All candidates of ``docs``, judged by ``judge_candidates``; every text is read once.
+
+    Repeated documents report their findings each; a NULL id is kept as it is.
+    """
+    found = stored(find_candidates(docs, doc_id, text, path), "candidates")
+    return judge_candidates(found, forest, dictionary, threshold)

@@ -99,8 +99,24 @@ def _tag(text: Column) -> Column:
     return F.xxhash64(text).bitwiseAND(F.lit(2**TAG_BITS - 1))
 
 
+def _firsts(anchor: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Where a run of rows with one anchor and content begins, in sorted rows."""
+    return np.append(True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])
+                     )[:len(anchor)]
+
+
+def _has_earlier(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which contexts also occur in an earlier document, in rows sorted by all three."""
+    first = _firsts(anchor, content)
+    return doc > doc[first][np.cumsum(first) - 1]
+
+
 def _file(batches):
-    """Contexts of every text as (anchor, content, doc, place)."""
+    """Contexts of every text as (anchor, content, doc, place).
+
+    The anchor is NULL if an earlier document of the same slice has the context: the
+    row is settled and can go to any task, so very common passages are not gathered.
+    """
     for batch in batches:
         docs = batch.column("doc").to_numpy()
         tags = batch.column("tag").to_numpy()
@@ -109,43 +125,54 @@ def _file(batches):
             own = np.searchsorted(offsets, first, side="right") - 1
             place = (((tags[row + own] << START_BITS) + first - offsets[own]) << COUNT_BITS
                      ) + count - 1
+            anchor, content, doc = anchor.view(np.int64), content.view(np.int64), docs[row + own]
+            order = np.lexsort((doc, content, anchor))
+            settled = np.zeros(len(order), bool)
+            settled[order] = _has_earlier(anchor[order], content[order], doc[order])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
-                 pa.array(docs[row + own]), pa.array(place)], ["anchor", "content", "doc", "place"])
+                [pa.array(anchor, mask=settled), pa.array(content, mask=settled), pa.array(doc),
+                 pa.array(place)], ["anchor", "content", "doc", "place"])
 
 
 def _settle(batches):
     """Contexts that an earlier document has (anchor NULL), and those to compare in detail.
 
     Rows come sorted by anchor, content and document, so the first of equal contexts
-    is the earliest. Only these first ones are held, until their anchor is complete.
+    is the earliest. Only those of its document are held, until their anchor is
+    complete. Of these one is compared, and the others name its place in ``twin``. Rows
+    without an anchor are settled already.
     """
     held = [np.empty(0, np.int64)] * 4
     for batch in batches:
+        settled = batch.slice(0, batch.column("anchor").null_count)
+        yield _marks(None, settled.column("doc"), settled.column("place"))
+        batch = batch.slice(len(settled))
         if not batch.num_rows:
             continue
         rows = [np.append(h, c.to_numpy()) for h, c in zip(held, batch.columns, strict=True)]
-        anchor, content, doc, place = rows
-        lead = np.append(True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]))
-        leads = np.flatnonzero(lead)
-        gone = doc > doc[leads[np.cumsum(lead) - 1]]
-        yield _marks(None, doc[gone], place[gone])
-        group = anchor[leads] >> SIDE_BITS
-        ended = leads[:np.searchsorted(group, group[-1])]
-        held = [c[leads[len(ended):]] for c in rows]
-        yield _to_compare(*(c[ended] for c in rows))
+        gone = _has_earlier(*rows[:3])
+        yield _marks(None, rows[2][gone], rows[3][gone])
+        rows = [c[~gone] for c in rows]
+        group = rows[0] >> SIDE_BITS
+        ended = np.searchsorted(group, group[-1])
+        held = [c[ended:] for c in rows]
+        yield _to_compare(*(c[:ended] for c in rows))
     yield _to_compare(*held)
 
 
 def _to_compare(anchor, content, doc, place) -> pa.RecordBatch:
-    open_ = shares_side(anchor, content)
-    return _marks(anchor[open_] >> SIDE_BITS, doc[open_], place[open_])
+    first = _firsts(anchor, content)
+    number = np.cumsum(first) - 1
+    open_ = shares_side(anchor[first], content[first])[number]
+    twin = pa.array(place[first][number][open_], mask=first[open_])
+    return _marks(anchor[open_] >> SIDE_BITS, doc[open_], place[open_], twin)
 
 
-def _marks(anchor, doc, place) -> pa.RecordBatch:
-    anchors = pa.nulls(len(doc), pa.int64()) if anchor is None else pa.array(anchor)
-    return pa.RecordBatch.from_arrays([anchors, pa.array(doc), pa.array(place)],
-                                      ["anchor", "doc", "place"])
+def _marks(anchor, doc, place, twin=None) -> pa.RecordBatch:
+    none = pa.nulls(len(doc), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [none if anchor is None else pa.array(anchor), pa.array(doc), pa.array(place),
+         none if twin is None else twin], ["anchor", "doc", "place", "twin"])
 
 
 def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +220,7 @@ def repeated_passages(pieces: list[bytes], docs: np.ndarray) -> tuple[np.ndarray
 
 
 def _compare(batches):
-    """Passages found by suffix sorting, as (doc, place); rows come sorted by anchor."""
+    """Passages found by suffix sorting, as (doc, place, context); rows come sorted by anchor."""
     held: list[tuple] = []
     size = 0
 
@@ -207,7 +234,8 @@ def _compare(batches):
         # The same place, begun ``start`` bytes later and with ``count`` passages.
         place = ((whole >> COUNT_BITS) + start[new] << COUNT_BITS) + count - 1
         return pa.RecordBatch.from_arrays([pa.array(docs[piece[new]], pa.int64()),
-                                           pa.array(place, pa.int64())], ["doc", "place"])
+                                           pa.array(place, pa.int64()),
+                                           pa.array(whole, pa.int64())], ["doc", "place", "context"])
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -283,20 +311,29 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id",
     texts = docs.select(order.alias("doc"), _tag(F.col(text)).alias("tag"),
                         F.col(text).alias("text")).where(F.octet_length("text") >= PASSAGE)
     filed = texts.mapInArrow(_file, "anchor long, content long, doc long, place long")
-    filed = filed.repartition(F.shiftright("anchor", SIDE_BITS))
+    filed = filed.repartition(F.coalesce(F.shiftright("anchor", SIDE_BITS),
+                                         F.xxhash64("doc", "place")))
     marks = stored(filed.sortWithinPartitions("anchor", "content", "doc").mapInArrow(
-        _settle, "anchor long, doc long, place long"), "passage-marks")
+        _settle, "anchor long, doc long, place long, twin long"), "passage-marks")
 
     tag = F.shiftright("place", START_BITS + COUNT_BITS).alias("tag")
-    wanted = stored(marks.where("anchor IS NOT NULL").groupBy("doc", tag).agg(
+    wanted = stored(marks.where("anchor IS NOT NULL AND twin IS NULL").groupBy("doc", tag).agg(
         F.collect_list("place").alias("places"), F.collect_list("anchor").alias("anchors")),
         "contexts-to-cut")
     pieces = _join_lists(texts, wanted, F.size("places"), "inner").mapInArrow(
         _cut_out, "anchor long, doc long, place long, bytes binary")
-    found = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compare, "doc long, place long")
-
-    spans = stored(marks.where("anchor IS NULL").select("doc", "place").union(found).groupBy(
+    found = stored(pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _compare, "doc long, place long, context long"), "passages-in-contexts")
+    # What was found in a context holds, moved along, for equal ones of the same document.
+    start = [F.shiftright(c, COUNT_BITS) for c in ("twin_place", "place", "context")]
+    moved = F.shiftleft(start[0] + start[1] - start[2], COUNT_BITS) + F.col("place").bitwiseAND(
+        F.lit(2**COUNT_BITS - 1))
+    alike = found.join(marks.where("twin IS NOT NULL").select(
+        "doc", F.col("twin").alias("context"), F.col("place").alias("twin_place")),
+        ["doc", "context"]).select("doc", moved.alias("place"))
+
+    settled = marks.where("anchor IS NULL").select("doc", "place")
+    spans = stored(settled.union(found.select("doc", "place")).union(alike).groupBy(
         "doc", tag).agg(F.collect_list("place").alias("places")).mapInArrow(
         _merge, "doc long, tag long, spans array<long>"), "passage-spans")
 

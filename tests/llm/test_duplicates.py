@@ -103,6 +103,12 @@ def test_line_removal_matches_a_search_of_all_earlier_lines(spark, texts):
 
 
 def test_passage_removal_matches_all_substrings(spark, texts):
+    # Made-up documents put together from few pieces, which they often repeat themselves.
+    rnd = random.Random(1)
+    pieces = ["".join(rnd.choices("abcdefgh é", k=rnd.randint(10, 90))) for _ in range(60)]
+    texts = texts + [(1000 + i, "".join(rnd.choices(pieces, k=rnd.randint(0, 14))))
+                     for i in range(400)]
+    texts += [(2000, "a" * 500 + "b"), (2001, "c" + "a" * 700), (2002, "x" + "ab" * 200 + "y")]
     first = {}
     order = {i: 10**9 if i is None else i for i, _ in texts}
     for i, text in texts:

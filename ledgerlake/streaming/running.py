@@ -9,22 +9,36 @@ set for the running totals: a late row still adds to its group, however late.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerlake.sources.files import is_file
 
 
+def _stream_session(spark: SparkSession, n_state_partitions: int) -> SparkSession:
+    """A session with the settings of ``spark``, but its own number of shuffle partitions."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", str(n_state_partitions))
+    return own
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None,
+                n_state_partitions: int | None = None) -> DataFrame:
     """Parquet files under ``path`` (a folder, a glob or one file) as a stream.
 
-    The schema is declared, so no file is read to infer it.
+    The schema is declared, so no file is read to infer it. Aggregates of the stream
+    keep their state in ``n_state_partitions`` (default: the cluster's parallelism),
+    fixed when the checkpoint is created. The stream has a session of its own, so
+    other queries keep their shuffle setting.
     """
-    reader = spark.readStream.schema(schema)
+    own = _stream_session(spark, n_state_partitions or spark.sparkContext.defaultParallelism)
+    reader = own.readStream.schema(schema)
     if is_file(spark, path):
         # A single file is named by a glob matching exactly it; the file source
         # treats a plain path as the folder to watch.
@@ -43,33 +57,9 @@ def _replace_result(result_path: str):
     return write
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, n: int | None):
-    """Start stateful queries with ``n`` state partitions (default: the cluster's parallelism).
-
-    The number of state partitions of a stateful query is fixed by the shuffle
-    partition setting when its checkpoint is created; it is set only while the
-    query starts and restored afterwards.
-    """
-    n = n or spark.sparkContext.defaultParallelism
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
-
-
-def start_with_state(writer: DataStreamWriter, spark: SparkSession,
-                     n_state_partitions: int | None = None) -> StreamingQuery:
-    with state_partitions(spark, n_state_partitions):
-        return writer.start()
-
-
 def running_totals(stream: DataFrame, keys: Sequence[Column | str], aggs: Sequence[Column],
                    result_path: str, checkpoint_path: str,
-                   available_now: bool = True,
-                   n_state_partitions: int | None = None) -> StreamingQuery:
+                   available_now: bool = True) -> StreamingQuery:
     """Start a query keeping ``aggs`` per ``keys`` up to date in the table at ``result_path``.
 
     The result table is rewritten after every micro-batch with all groups.
@@ -83,7 +73,7 @@ def running_totals(stream: DataFrame, keys: Sequence[Column | str], aggs: Sequen
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return start_with_state(writer, stream.sparkSession, n_state_partitions)
+    return writer.start()
 
 
 def run_to_end(query: StreamingQuery) -> None:

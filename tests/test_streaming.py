@@ -5,7 +5,7 @@ import pytest
 from ledgerlake.plans.weather import RAW_WEATHER_SCHEMA
 from ledgerlake.plans.weblogs import WEB_LOG_SCHEMA
 from ledgerlake.streaming import reports as R
-from ledgerlake.streaming.running import run_to_end
+from ledgerlake.streaming.running import file_stream, run_to_end
 from tests.sqlcheck import assert_same
 
 CASES = [
@@ -44,6 +44,15 @@ def test_restart_does_not_double_count(spark, tables_dir, duck_by_dir, tmp_path,
     assert_same(spark.read.parquet(result), duck_by_dir(tables_dir), sql)
 
 
+def test_state_partitions_leave_other_queries_alone(spark, tables_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    logs = file_stream(spark, f"{tables_dir}/web_logs.parquet", WEB_LOG_SCHEMA, n_state_partitions=3)
+    assert logs.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert (logs.sparkSession.conf.get("spark.sql.session.timeZone")
+            == spark.conf.get("spark.sql.session.timeZone"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_hourly_watermark_drops_late_rows(spark, tmp_path):
     # Made-up requests: the second file holds one row far behind the first file's times.
     t = dt.datetime(2024, 3, 1, 10, 0)

@@ -27,6 +27,8 @@ RECALL = 0.999
 DEPTH = 3
 # Smallest tokens kept for each set; they choose paths and estimate similarity.
 TOKENS = 64
+# One seed per token order; mixed numbers share no factor, so the orders are independent.
+SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64))
 # An estimate from 64 tokens is off by 0.05 (one standard deviation) at a similarity of 0.8.
 ESTIMATE_MARGIN = 0.25
 
@@ -73,8 +75,7 @@ def _signatures(batches, size: int):
                 at = begin[full]
                 key[full] = mix(np.add.reduceat(mix(hashes), at))
                 for k in range(TOKENS):
-                    seed = np.uint64((2 * k + 1) * 0x9E3779B97F4A7C15 % 2**64)
-                    drawn = ((hashes ^ (hashes >> np.uint64(29))) * seed) >> np.uint64(32)
+                    drawn = mix(hashes ^ SEEDS[k]) >> np.uint64(32)
                     least[full, k] = np.minimum.reduceat(drawn.astype(np.uint32), at)
             keys.append(pa.array(key.view(np.int64), mask=np.diff(begin) == 0))
             tokens += [row.tobytes() for row in least]

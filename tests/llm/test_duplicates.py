@@ -75,6 +75,17 @@ def test_near_documents_without_rows_or_links(spark):
     assert drop_near_copies(spark.createDataFrame([(1, None), (2, "one")], SCHEMA)).count() == 2
 
 
+def test_lone_pairs_just_above_the_threshold_are_linked(spark):
+    # Made-up texts of 100 word n-grams, each with a shortened copy that has 80 to 85 of them.
+    rnd = np.random.default_rng(11)
+    rows = []
+    for i in range(4000):
+        words = rnd.integers(0, 10**9, 104).astype(str).tolist()
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:84 + i % 6]))]
+    judged = near_documents(spark.createDataFrame(rows, SCHEMA))
+    assert judged.where("n_links = 0").count() <= 0.001 * len(rows)
+
+
 def _one_edit(a, b):
     if abs(len(a) - len(b)) > 1 or min(len(a), len(b)) < 5:
         return False

@@ -159,28 +159,15 @@ def _buckets(sets: DataFrame, runs: int, limit: int) -> DataFrame:
     return done
 
 
-def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   size: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
-                   recall: float = RECALL) -> DataFrame:
-    """Every document's ``doc_id``, ``doc_key``, ``n_links``, ``class_id`` and ``kept``.
-
-    Documents are linked if the Jaccard similarity of their sets of ``size``-word
-    n-grams is at least ``similarity``. ``n_links`` counts the other rows linked
-    directly, ``class_id`` is the smallest id reachable over links, and ``kept``
-    marks the one document of each class that stays: the smallest id, then the
-    smallest ``doc_key`` (a hash of id and text). Rows that repeat an id and text
-    share one result. A text of fewer words counts as one n-gram; a NULL text, or
-    one without words, has no links and is kept. A NULL id ranks after all others.
-
-    Equal sets are compared once. Buckets only propose classes, from estimates with
-    a margin; all pairs inside a proposed class are then compared exactly.
-    """
+def _judged(docs: DataFrame, doc_id: str, text: str, size: int = SHINGLE_WORDS,
+            similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """The columns of ``near_documents`` and ``key_kept``: whether a row of this doc_key stays."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                         F.xxhash64(doc_id, text).alias("doc_key"))
     signed = stored(texts.mapInArrow(
         partial(_signatures, size=size),
-        f"doc_id {dict(texts.dtypes)['doc_id']}, doc_key long, id long, tokens binary"),
-        "signatures")
+        f"doc_id {dict(texts.dtypes)['doc_id']}, doc_key long, id long, tokens binary").withColumn(
+        "row", F.monotonically_increasing_id()), "signatures")
     sets = stored(signed.where("id IS NOT NULL").groupBy("id").agg(
         F.count(F.lit(1)).alias("weight"), F.min("doc_key").alias("doc_key"),
         F.first("tokens").alias("tokens")), "distinct-sets")
@@ -205,19 +192,44 @@ def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     judged = signed.drop("tokens").join(known, "id", "left").withColumn(
         "class", F.coalesce("component", "id", "doc_key"))
     first = judged.groupBy("class").agg(F.min(F.struct(
-        F.col("doc_id").isNull().alias("last"), "doc_id", "doc_key")).alias("first"))
+        F.col("doc_id").isNull().alias("last"), "doc_id", "doc_key", "row")).alias("first"))
     return judged.join(first, "class").select(
         "doc_id", "doc_key",
         (F.coalesce("links", F.lit(0)) + F.coalesce("weight", F.lit(1)) - 1).alias("n_links"),
         F.col("first.doc_id").alias("class_id"),
-        (F.col("doc_key") == F.col("first.doc_key")).alias("kept"))
+        (F.col("row") == F.col("first.row")).alias("kept"),
+        (F.col("doc_key") == F.col("first.doc_key")).alias("key_kept"))
+
+
+def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   **options) -> DataFrame:
+    """Every document's ``doc_id``, ``doc_key``, ``n_links``, ``class_id`` and ``kept``.
+
+    Documents are linked if the Jaccard similarity of their sets of ``size``-word
+    n-grams is at least ``similarity``. ``n_links`` counts the other rows linked
+    directly, ``class_id`` is the smallest id reachable over links, and ``kept``
+    marks the one row of each class that stays: the smallest id, then the smallest
+    ``doc_key`` (a hash of id and text), then any one of the rows that repeat both.
+    A text of fewer words counts as one n-gram; a NULL text, or one without words,
+    has no links, and goes only if another row repeats its id and text. A NULL id
+    ranks after all others. ``options`` are ``size``, ``similarity`` and ``recall``,
+    the part of the links to find.
+
+    Equal sets are compared once. Buckets only propose classes, from estimates with
+    a margin; all pairs inside a proposed class are then compared exactly.
+    """
+    return _judged(docs, doc_id, text, **options).drop("key_kept")
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      **options) -> DataFrame:
-    """``docs`` with one document of each class of near-duplicates; other rows unchanged."""
-    judged = near_documents(docs, doc_id, text, **options)
-    dropped = stored(judged.where("NOT kept").select(F.col("doc_key").alias("_doc_key")).distinct(),
-                     "near-copies")
+    """``docs`` with one row of each class of near-duplicates; other rows unchanged."""
+    dropped = stored(_judged(docs, doc_id, text, **options).where("NOT kept").select(
+        F.col("doc_key").alias("_doc_key"), "key_kept").distinct(), "near-copies")
     keyed = docs.withColumn("_doc_key", F.xxhash64(doc_id, text))
-    return with_keys(keyed, dropped, "_doc_key", "left_anti").select(*docs.columns)
+    rest = with_keys(keyed, dropped.select("_doc_key"), "_doc_key", "left_anti")
+    repeated = dropped.where("key_kept").select("_doc_key")
+    if not repeated.isEmpty():
+        rest = rest.union(with_keys(keyed, repeated, "_doc_key").select(
+            keyed.columns).dropDuplicates(["_doc_key"]).select(rest.columns))
+    return rest.select(*docs.columns)

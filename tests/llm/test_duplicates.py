@@ -66,7 +66,8 @@ def test_near_documents_match_all_pairs(spark, texts):
     assert sorted(10**9 if r.class_id is None else r.class_id for r in judged) == least
     rest = drop_near_copies(docs.withColumn("doc_key", F.lit("own")))
     assert rest.columns == ["doc_id", "text", "doc_key"]
-    assert rest.distinct().count() == len(classes)
+    assert rest.count() == len(classes)
+    assert sum(r.kept for r in judged) == len(classes)
 
 
 def test_near_documents_without_rows_or_links(spark):
@@ -75,6 +76,13 @@ def test_near_documents_without_rows_or_links(spark):
     assert drop_near_copies(spark.createDataFrame([(1, None), (2, "one")], SCHEMA)).count() == 2
 
 
+def test_one_of_many_equal_rows_stays(spark):
+    rows = [(1, "one text loaded twice")] * 2 + [(None, "copies without an id")] * 50 + [(2, "")] * 3
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert near_documents(docs).where("kept").count() == 3
+    assert sorted(r.text for r in drop_near_copies(docs).collect()) == sorted({t for _, t in rows})
+
+
 def test_lone_pairs_just_above_the_threshold_are_linked(spark):
     # Made-up texts of 100 word n-grams, each with a shortened copy that has 80 to 85 of them.
     rnd = np.random.default_rng(11)

@@ -121,6 +121,36 @@ def test_line_removal_matches_a_search_of_all_earlier_lines(spark, texts):
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def _word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_longer_lines_may_differ_in_more_words(spark):
+    # Made-up lines of few different words, each with copies that have up to seven edits.
+    rnd = random.Random(8)
+    vocabulary = ["".join(rnd.choices("abcdeé", k=rnd.randint(1, 6))) for _ in range(150)]
+    lines = []
+    for _ in range(50):
+        base = rnd.choices(vocabulary, k=rnd.randint(18, 65))
+        for _ in range(4):
+            copy = list(base)
+            for _ in range(rnd.randint(0, 7)):
+                at = rnd.randrange(len(copy))
+                copy[at:at + rnd.randint(0, 1)] = rnd.choices(vocabulary, k=rnd.randint(0, 1))
+            lines.append(copy)
+    rnd.shuffle(lines)
+    expected = {i for i, a in enumerate(lines) if not any(
+        _word_edits(a, b) <= max(1, min(len(a), len(b)) // 10) for b in lines[:i])}
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], SCHEMA)
+    rows = drop_repeated_lines(docs).where("n_kept = 1").collect()
+    assert {r.doc_id for r in rows} == expected
+
+
 def test_passage_removal_matches_all_substrings(spark, texts):
     # Made-up documents put together from few pieces, which they often repeat themselves.
     rnd = random.Random(1)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import (
     decontaminate,
     language_rank,
+    lexical_search,
+    license_scan,
     line_dedup,
+    middle_infill,
     mixing,
     passage_dedup,
     shingle_join,
@@ -42,6 +45,9 @@ MIXTURE = Node(1, {
     }),
 })
 
+# Licences that are counted on their own; texts that name them need a check of their terms.
+COUNTED_NOTICES = ("mit license", "apache license", "general public license")
+
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, rule and verdict of every page's url."""
@@ -114,3 +120,37 @@ def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return passage_dedup.drop_repeated_passages(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middles_moved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form and cuts of every document's fill-in-the-middle text, with checksums."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    restored = middle_infill.restore_text(F.col("output"), F.col("form"))
+    return middle_infill.move_middles(docs).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"),
+                                 read_table(spark, tables_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names, and where it holds the most common notices."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    counted = F.filter("notices", lambda n: n["notice"].isin(*COUNTED_NOTICES))
+    scanned = license_scan.scan_licenses(docs).withColumn("counted", counted)
+
+    def names(notices):
+        labels = F.flatten(F.transform(notices, lambda n: n["labels"]))
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return scanned.select(
+        "doc_id", "n_words", F.size("counted").cast("long").alias("n_base"),
+        F.array_min("counted.word").alias("first_word"),
+        F.array_max("counted.word").alias("last_word"),
+        names("counted").alias("base_labels"), names("notices").alias("labels"),
+        F.col("restriction").alias("score"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import strict_date, text_to_double_or_nan, text_to_int
 from ledgerlake.operators.joins import join_summary
+from ledgerlake.operators.sums import stable_mean
 
 # How a text column is typed: "int" truncates decimal text toward zero,
 # "double" reads decimal text (and "NaN") as DOUBLE.
@@ -53,8 +54,8 @@ def filter_year(df: DataFrame, date_col: str, year: int) -> DataFrame:
 
 def group_means(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
                 prefix: str = "mean_") -> DataFrame:
-    """One row per key: the mean of each column over its non-NULL values."""
-    return df.groupBy(*keys).agg(*[F.avg(c).alias(prefix + c) for c in cols])
+    """One row per key: the mean of each column over its non-NULL values, in any row order."""
+    return df.groupBy(*keys).agg(*[stable_mean(F.col(c)).alias(prefix + c) for c in cols])
 
 
 def attach_group_means(df: DataFrame, keys: Sequence[str], cols: Sequence[str],

@@ -22,6 +22,19 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return ranked.select(rank_col, *[c for c in df.columns])
 
 
+def count_not_above(ordered: Column, value: Column) -> Column:
+    """How many elements of the sorted array ``ordered`` are at most ``value``, by bisection."""
+    steps = F.ceil(F.log2(F.size(ordered) + 1.0)).cast("int")
+    halving = F.sequence(steps, F.lit(1), F.lit(-1))
+
+    def narrow(found: Column, step: Column) -> Column:
+        further = found + F.pow(F.lit(2.0), step - 1).cast("int")
+        fits = (further <= F.size(ordered)) & (F.get(ordered, further - 1) <= value)
+        return F.when(fits, further).otherwise(found)
+
+    return F.when(F.size(ordered) == 0, 0).otherwise(F.aggregate(halving, F.lit(0), narrow))
+
+
 def _ranges(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
     """Rows range-partitioned on ``order`` and sorted inside each range.
 

@@ -1,4 +1,4 @@
-"""Sums of money that do not depend on row order and never lose a value."""
+"""Sums and means that do not depend on row order and never lose a value."""
 
 from __future__ import annotations
 
@@ -21,6 +21,22 @@ def exact_sum(value: Column, times: Column | None = None) -> Column:
     return F.coalesce(F.when(fits, exact.cast("double")), plain)
 
 
+def stable_sum(value: Column) -> Column:
+    """Sum of a DOUBLE column of measurements that is the same in any row order.
+
+    Values are added as decimals with 18 places, far finer than a DOUBLE of their
+    size. NaN, infinite or huge values (from about 1e20) make it a plain sum.
+    """
+    dec = value.try_cast("decimal(38,18)")
+    fits = F.bool_and(value.isNull() | dec.isNotNull())
+    return F.coalesce(F.when(fits, F.try_sum(dec).cast("double")), F.sum(value))
+
+
+def stable_mean(value: Column) -> Column:
+    """Mean of the known values of a DOUBLE column, from ``stable_sum``."""
+    return F.try_divide(stable_sum(value), F.count(value))
+
+
 def exact_mean(value: Column) -> Column:
     """Mean of the known values of a DOUBLE column, from ``exact_sum``."""
     return F.try_divide(exact_sum(value), F.count(value))

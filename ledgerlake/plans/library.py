@@ -60,9 +60,11 @@ def published_since(library: DataFrame, year: int = 2000, inclusive: bool = True
 def recent_books_by_price(library: DataFrame, year: int = 2000) -> DataFrame:
     """Books published after ``year``, numbered by price (highest first, NULL last), then id."""
     recent = published_since(library, year, inclusive=False)
-    numbered = number_rows(recent, [F.col("price").desc_nulls_last(), F.col("book_id").asc()],
-                           name="position")
-    return numbered.select("position", *LIBRARY_COLUMNS)
+    positions = number_rows(recent.select("book_id", "price"),
+                            [F.col("price").desc_nulls_last(), F.col("book_id").asc()],
+                            name="position")
+    return recent.join(positions.select("book_id", "position"), "book_id").select(
+        "position", *LIBRARY_COLUMNS)
 
 
 def books_by_genre(library: DataFrame) -> DataFrame:

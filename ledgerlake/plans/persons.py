@@ -19,7 +19,7 @@ from ledgerlake.operators.joins import join_summary
 from ledgerlake.operators.nulls import inject_nulls, inject_nulls_capped
 from ledgerlake.plans.library import AUTHORS_SCHEMA, read_authors
 from ledgerlake.session import work_dir
-from ledgerlake.sources.files import dated_csv_export, read_csv
+from ledgerlake.sources.files import dated_csv_export, read_csv, read_csv_table
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.text_lists import city_dictionary, name_dictionary
 
@@ -132,7 +132,7 @@ def run_dated_csv_export(spark: SparkSession, tables_dir: str,
     """Export the authors as one dated CSV and return the file read back."""
     out = work_dir(spark, "dated_csv_export")
     path = dated_csv_export(read_authors(spark, tables_dir), out, run_date, single_file=True)
-    return read_csv(spark, path, AUTHORS_SCHEMA, {"multiLine": "true", "escape": '"'})
+    return read_csv_table(spark, path, AUTHORS_SCHEMA)
 
 
 # The same results stated in DuckDB SQL, for the dictionaries over ``name_lines`` and

@@ -16,6 +16,7 @@ from ledgerlake.operators.cleaning import (
 from ledgerlake.operators.cleaning import year_range as date_year_range
 from ledgerlake.operators.joins import join_summary
 from ledgerlake.operators.ranking import top_k
+from ledgerlake.operators.sums import stable_sum
 from ledgerlake.session import checkpointed, work_dir
 from ledgerlake.sources.tables import read_table, table_path
 
@@ -96,7 +97,7 @@ def wettest_station(imputed: DataFrame, year: int | None = None,
     """The station with the most precipitation in ``year`` (default: the latest year present)."""
     y = latest_year(dates_from if dates_from is not None else imputed) if year is None else year
     totals = imputed.filter(year_range(y)).groupBy("station_id").agg(
-        F.sum("precipitation").alias("total_precipitation")
+        stable_sum(F.col("precipitation")).alias("total_precipitation")
     )
     return totals.orderBy(*_wettest_order()).limit(1)
 
@@ -106,7 +107,7 @@ def wettest_station_by_year(imputed: DataFrame) -> DataFrame:
     totals = (
         imputed.filter(F.col("date").isNotNull())
         .groupBy(F.year("date").alias("year"), "station_id")
-        .agg(F.sum("precipitation").alias("total_precipitation"))
+        .agg(stable_sum(F.col("precipitation")).alias("total_precipitation"))
     )
     best = F.row_number().over(Window.partitionBy("year").orderBy(*_wettest_order()))
     return (
@@ -235,7 +236,7 @@ def weather_figures(imputed: DataFrame) -> DataFrame:
     fanned = imputed.select(F.inline(keys), "temperature", "precipitation")
     return fanned.groupBy("kind", "month", "station", "year").agg(
         F.avg("temperature").alias("avg_temperature"),
-        F.sum("precipitation").alias("total_precipitation"),
+        stable_sum(F.col("precipitation")).alias("total_precipitation"),
     )
 
 

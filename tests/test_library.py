@@ -1,5 +1,6 @@
 import pytest
 
+from ledgerlake.operators.ranking import number_rows
 from ledgerlake.plans import library as L
 from tests.sqlcheck import assert_same
 
@@ -26,3 +27,15 @@ def test_positions_follow_price_order(spark, tables_dir):
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(-(r["price"]) if r["price"] is not None else float("inf"), r["book_id"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_only_keys_and_prices_are_numbered(spark, tables_dir, monkeypatch):
+    numbered = []
+
+    def spy(df, order, name):
+        numbered.append(df.columns)
+        return number_rows(df, order, name)
+
+    monkeypatch.setattr(L, "number_rows", spy)
+    L.run_recent_books_by_price(spark, tables_dir)
+    assert numbered == [["book_id", "price"]]

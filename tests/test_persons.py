@@ -159,3 +159,11 @@ def test_empty_person_export_is_one_file(spark, tmp_path):
     PR.export_persons(spark, people, out, as_of)
     assert os.listdir(out) == ["2024-06-30-dev.csv"]
     assert read_csv(spark, out + "/2024-06-30-dev.csv", PR.PERSON_SCHEMA).count() == 0
+
+
+def test_exported_authors_keep_empty_text(spark, tmp_path):
+    rows = [(1, "", None, None), (2, None, dt.date(1950, 1, 2), ""), (3, 'a "b",\nc', None, "x"),
+            (4, " ", None, "NULL")]
+    spark.createDataFrame(rows, AUTHORS_SCHEMA).write.parquet(str(tmp_path / "authors.parquet"))
+    got = PR.run_dated_csv_export(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in got.collect()) == rows

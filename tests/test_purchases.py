@@ -43,6 +43,26 @@ def test_small_file_with_a_tie_and_a_repeated_item(spark):
     assert [tuple(r) for r in P.top_category_by_quantity(rec).collect()] == [("climbing", 4)]
 
 
+def test_first_places_of_categories_in_many_files(spark):
+    records = [(f"f{k % 7}", k // 7, "abcde"[(k * k) % 5] if k % 11 else None, f"i{k % 13}")
+               for k in range(400)]
+    df = spark.createDataFrame(records + records[:3],
+                               "file_name string, line_no long, category string, item string")
+    items: dict = {}
+    seen: dict = {}
+    for rank, (_, _, category, item) in enumerate(
+            sorted(records + records[:3], key=lambda r: r[:2]), 1):
+        seen.setdefault(category, rank)
+        items.setdefault(category, {})[item] = None
+    got = P.items_by_category(df)
+    assert {r["category"]: (r["items"], r["first_seen"]) for r in got.collect()} == {
+        c: (list(i), seen[c]) for c, i in items.items()}
+    assert P.items_by_category(df.limit(0)).count() == 0
+    # Records are only counted: nothing is sorted by range, and no line is stored.
+    plan = got._jdf.queryExecution().toString()
+    assert "rangepartitioning" not in plan
+
+
 def test_sums_lose_no_price(spark):
     def figures(*prices):
         rows = [(p, 1, "c") for p in prices]

@@ -45,3 +45,19 @@ def test_imputation_edge_cases(spark):
     assert winds == ["2.0", "nan"]
     assert got[2] == ("B", d, None, None, None)
     assert got[3] == (None, d, None, 1.0, 1.0)
+
+
+def test_equal_totals_go_to_the_smallest_station(spark):
+    import datetime as dt
+    day = [dt.date(2024, 1, d) for d in range(1, 6)]
+    # Both stations have the same readings in another order, and two gaps to fill.
+    readings = {"b": [0.1, None, 0.2, 0.3, None], "a": [0.3, 0.2, None, 0.1, None]}
+    rows = [(s, d, 1.0, p, 1.0) for s, values in readings.items()
+            for d, p in zip(day, values, strict=True)]
+    for order in (rows, rows[::-1]):
+        df = spark.createDataFrame(order, WX.READINGS_SCHEMA).coalesce(1)
+        filled = WX.impute_with_station_means(df)
+        assert WX.wettest_station(filled).first()[0] == "a"
+        assert WX.wettest_station_by_year(filled).first()[1] == "a"
+        report = WX.weather_report(df).filter("report = 'wettest_station'").first()
+        assert (report["key"], report["value"]) == ("a", 1.0)

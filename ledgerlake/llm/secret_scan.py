@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.groups import stored
+from ledgerlake.session import work_dir
 
 MIN_LENGTH = 20
 CANDIDATE = r"[A-Za-z0-9+/_=\-]{20,}"
@@ -24,7 +25,17 @@ SECRET_WORDS = r"(?i)(token|secret|passw|api.?key|private.?key|credential|bearer
 HARMLESS_WORDS = r"(?i)(commit|sha\d|md5|hash|checksum|digest|uuid|revision|example|dummy|sample)"
 HARMLESS_PATHS = r"(?i)(test|example|fixture|mock|\.lock|\.min\.|/dist/)"
 FEATURES = ["n_chars", "transitions", "digits", "variety", "dictionary", "path", "secret_words",
-            "harmless_words", "assigned"]
+            "harmless_words", "assigned", "known_form"]
+# Credentials that are known by their form: cloud access keys, tokens of code hosts, chat
+# and payment services, and signed web tokens.
+KNOWN_FORMS = "|".join([
+    r"AKIA[0-9A-Z]{16}", r"AIza[0-9A-Za-z_\-]{35}", r"gh[pousr]_[0-9A-Za-z]{36}",
+    r"glpat-[0-9A-Za-z_\-]{20}", r"xox[abprs]-[0-9A-Za-z\-]{10,}", r"sk_live_[0-9A-Za-z]{24,}",
+    r"eyJ[0-9A-Za-z_\-]{10,}"])
+# A credential word right before an assigned value, as in "api_key = ".
+ASSIGNED_SECRET = r"""(?i)(token|secret|passw(or)?d|api.?key|private.?key|credential)\W{0,4}$"""
+# Places where a random string is harmless, for examples of what is no credential.
+HARMLESS_PLACES = ("see the commit ", "its sha1 checksum: ", "stored under /static/")
 # Labelled findings a forest is trained on at most, picked by a hash of the finding.
 MAX_LABELLED = 20_000
 
@@ -80,25 +91,48 @@ def add_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
         "secret_words": flag("before", SECRET_WORDS),
         "harmless_words": flag("before", HARMLESS_WORDS),
         "assigned": flag("before", r"""[=:]\s*["']?$"""),
+        "known_form": flag("candidate", f"^({KNOWN_FORMS})$"),
     }).drop("covered")
 
 
+def label_findings(found: DataFrame) -> DataFrame:
+    """Candidates of ``find_candidates`` with ``is_secret`` 1, 0 or, where unsure, NULL.
+
+    True are credentials of a known form and random strings (letters and digits mixed)
+    assigned to a credential word. The latter are also put where they would be
+    harmless, so that a forest learns to tell the places apart. Candidates behind a
+    harmless word, such as a commit, are false.
+    """
+    mixed = F.col("candidate").rlike("[0-9]") & F.col("candidate").rlike("[A-Za-z]")
+    known = F.col("candidate").rlike(f"^({KNOWN_FORMS})$")
+    true = mixed & F.col("before").rlike(ASSIGNED_SECRET)
+    label = F.when(known | true, 1).when(F.col("before").rlike(HARMLESS_WORDS), 0)
+    labelled = found.withColumn("is_secret", label)
+    moved = labelled.where(true & ~known).withColumns({
+        "before": F.explode(F.array(*map(F.lit, HARMLESS_PLACES))), "is_secret": F.lit(0)})
+    return labelled.unionByName(moved)
+
+
 def train_forest(labelled: DataFrame, dictionary: DataFrame, label: str = "is_secret",
                  trees: int = 20, depth: int = 6, seed: int = 0,
                  max_labelled: int = MAX_LABELLED) -> PipelineModel | None:
     """A forest fitted on labelled candidates (columns of ``find_candidates`` and ``label`` 0 or 1).
 
-    Rows with a NULL label are ignored. Without any true secret there is no forest.
+    Rows with a NULL label are ignored, and equal findings count once. Without any true
+    secret there is no forest. The forest is written to the shared work folder and read
+    back: a forest just fitted keeps its training data, which cannot be sent to tasks.
     """
-    chosen = labelled.where(F.col(label).isNotNull()).withColumn(
-        "label", F.col(label).cast("double")).orderBy(
-        F.xxhash64("candidate", "before"), "candidate").limit(max_labelled)
+    chosen = labelled.where(F.col(label).isNotNull()).select(
+        "candidate", "before", "path", F.col(label).cast("double").alias("label")).distinct(
+    ).orderBy(F.xxhash64("candidate", "before"), "candidate").limit(max_labelled)
     rows = stored(add_features(chosen, dictionary).select("label", *FEATURES), "labelled-findings")
     if rows.where("label = 1").isEmpty():
         return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    return Pipeline(stages=[vector, forest]).fit(rows)
+    path = work_dir(rows.sparkSession, "secret-forest")
+    Pipeline(stages=[vector, forest]).fit(rows).write().save(path)
+    return PipelineModel.load(path)
 
 
 def judge_candidates(found: DataFrame, forest: PipelineModel | None, dictionary: DataFrame,

@@ -2,10 +2,16 @@
 
 import hashlib
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.chat_format import chat_digests, format_chats, read_turns
-from ledgerlake.llm.secret_scan import find_candidates, scan_secrets, train_forest
+from ledgerlake.llm.secret_scan import (
+    find_candidates,
+    label_findings,
+    scan_secrets,
+    train_forest,
+)
 from ledgerlake.llm.url_rules import judge_urls
 
 RULES = [("com", "/", "allow"), ("shop.com", "/de/", "block"), ("a.shop.com", "/de/", "allow"),
@@ -95,3 +101,31 @@ def test_secret_scan_tells_made_up_secrets_from_checksums(spark):
     assert {r.doc_id for r in judged if r.is_secret} == set(range(1, 60, 2))
     assert train_forest(labelled.limit(0), words) is None
     assert scan_secrets(docs, None, words).where("is_secret").count() == 0
+
+
+def test_secrets_of_many_forms_after_an_observed_job(spark):
+    # Made-up credentials in the forms of common services, and other long strings.
+    def letters(i, n):
+        return (hashlib.sha512(str(i).encode()).hexdigest() * 2).upper()[:n]
+
+    texts = []
+    for i in range(80):
+        texts += [(f"my key AKIA{letters(i, 16)} works", 1), (f"api_key = {letters(i, 30)}", 1),
+                  (f"push with ghp_{letters(i, 36)}", 1), (f"see the commit {letters(-i, 40)}", 0),
+                  (f"unknown string {letters(3000 + i, 33)} stands here", None)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)],
+                                 "doc_id int, text string")
+    seen = Observation("rows")
+    docs.observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    labelled = label_findings(find_candidates(docs))
+    known = {r.doc_id: r.is_secret for r in labelled.orderBy(F.desc("is_secret")).dropDuplicates(
+        ["doc_id"]).collect()}
+    assert all(known[i] == want for i, (_, want) in enumerate(texts) if want != 1)
+    words = spark.createDataFrame([("string",)], "word string")
+    half = labelled.where("doc_id % 2 = 0")
+    forest = train_forest(half.unionByName(half), words, trees=10)
+    judged = scan_secrets(docs.where("doc_id % 2 = 1"), forest, words).collect()
+    found = {r.doc_id for r in judged if r.is_secret}
+    true = {i for i, (_, want) in enumerate(texts) if want == 1 and i % 2}
+    harmless = {i for i, (_, want) in enumerate(texts) if want == 0}
+    assert len(found & true) >= 0.9 * len(true) and not found & harmless

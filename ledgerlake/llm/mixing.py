@@ -26,9 +26,11 @@ class Node:
 
 
 def leaves(node: Node, path: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
+    """Paths of the leaves that the weights can give tokens to."""
     if not node.children:
         return [path]
-    return [leaf for name, child in node.children.items() for leaf in leaves(child, (*path, name))]
+    return [leaf for name, child in node.children.items() if child.weight > 0
+            for leaf in leaves(child, (*path, name))]
 
 
 def share_budget(node: Node, budget: float, supply: dict[tuple[str, ...], float],
@@ -74,13 +76,13 @@ def _leaf_of(node: Node, levels: list[Column], path: tuple[str, ...] = ()) -> Co
     return result
 
 
-def mix_sources(docs: DataFrame, tree: Node, levels: list[Column], share: float = 0.5,
+def mix_sources(docs: DataFrame, tree: Node, levels: list[Column], share: float = 1.0,
                 max_epochs: int = 4, seed: int = 0, doc_id: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """Documents drawn so that the tokens of every branch follow the weights of ``tree``.
 
-    The mixture aims at ``share`` of all tokens (words parted by white space). A
-    leaf may repeat its documents up to ``max_epochs`` times. Each epoch has its
+    The mixture aims at ``share`` of all tokens (words parted by white space) of the
+    branches with a weight; by default it is as large as the input. A leaf may repeat its documents up to ``max_epochs`` times. Each epoch has its
     own order, seeded by ``seed``; the leaf takes whole epochs and then the
     documents at the front of the next one while they fit its budget.
 

@@ -63,7 +63,7 @@ def mixture_levels() -> list:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents drawn to the weights of ``MIXTURE``, half of all tokens, one row per epoch."""
+    """Documents drawn to the weights of ``MIXTURE``, one row per epoch."""
     docs = read_table(spark, tables_dir, "documents")
     mixed = mixing.mix_sources(docs, MIXTURE, mixture_levels())
     return mixed.select("doc_id", "lang", "source", "leaf", "epoch", "n_tokens")

@@ -65,6 +65,29 @@ def test_shortage_goes_to_siblings_before_others():
     assert share_budget(tree, 200, supply) == {("a", "x"): 10, ("a", "y"): 50, ("b", "z"): 140}
 
 
+def test_supply_under_a_weight_of_zero_does_not_count():
+    tree = Node(1, {"a": Node(1, {"x": Node(1), "y": Node(0)}), "b": Node(1, {"z": Node(1)})})
+    supply = {("a", "x"): 10.0, ("a", "y"): 500.0, ("b", "z"): 500.0}
+    given = share_budget(tree, 200, supply)
+    assert (given["a", "x"], given["b", "z"]) == (10, 190) and not given.get(("a", "y"))
+
+
+def test_texts_of_languages_not_learned_are_rejected(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    # Made-up paragraphs in Finnish and Turkish.
+    foreign = ["Kylmänä talviaamuna naapurin koira juoksi metsään, eikä kukaan tiennyt minne se "
+               "meni. Vasta illalla lapset löysivät sen järven rannalta nukkumasta.",
+               "Kasabanın küçük çarşısında her sabah taze ekmek kokusu yayılır, insanlar dükkânların "
+               "önünde çay içip havadan sudan konuşurlardı."]
+    added = docs.limit(2).select(
+        F.explode(F.array(*map(F.lit, foreign))).alias("text"), F.lit(None).cast("string").alias("lang"),
+        *[c for c in docs.columns if c not in ("text", "lang")]).select(*docs.columns)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(added), "")
+    assert kept.where(F.col("text").isin(foreign)).count() == 0
+    assert kept.where("lang is not null").count() >= 0.99 * docs.where("text rlike '[a-z]'").count()
+
+
 def test_mixture_follows_weights_and_repeats_small_sources(spark):
     rows = [(i, "w " * (1 + i % 7), "big" if i % 10 else "small") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string")

@@ -15,8 +15,9 @@ from ledgerlake.llm import decontaminate, language_rank, line_dedup, mixing, que
 from ledgerlake.session import work_dir
 from ledgerlake.sources.tables import read_table
 
-# Texts in a known language score 0.4 and more; no n-gram in common with any profile gives 0.
-MIN_LANGUAGE_SCORE = 0.2
+# Texts in a learned language score 0.39 and more, texts in other languages with Latin letters
+# up to 0.25.
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

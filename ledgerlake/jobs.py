@@ -6,8 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import housing, housing_jobs, library, persons, purchases, weather, weblogs
-from ledgerlake.plans import reports, words
+from ledgerlake.plans import (
+    clients,
+    housing,
+    housing_jobs,
+    library,
+    nearby_houses,
+    persons,
+    purchases,
+    reports,
+    synthetic_houses,
+    weather,
+    weblogs,
+    words,
+)
 from ledgerlake.streaming import reports as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -23,4 +35,5 @@ def _collect(*modules) -> dict[str, Job]:
 
 
 JOBS: dict[str, Job] = _collect(housing, housing_jobs, library, persons, purchases, weather,
-                                weblogs, words, reports, streams)
+                                weblogs, words, reports, streams, clients, nearby_houses,
+                                synthetic_houses)

@@ -3,6 +3,10 @@
 * ``housing``       typing and cleaning of the building register and its reports
 * ``housing_jobs``  the register jobs that write tables: load, quarantine, upsert, sorted
                     table, CSV round trip, summary tables, the daily run, JDBC round trip
+* ``housing_updates``  the six summary tables kept current as deliveries arrive
+* ``nearby_houses``    buildings under several ids within 50 metres of each other
+* ``synthetic_houses`` an invented register that resembles the real one
+* ``clients``          distinct clients of any span of days from daily sketches
 * ``weblogs``       access-log reports, validation, day-partitioned load, sessions, sketches,
                     late arrivals and a log generator
 * ``weather``       station readings: date parsing, gap filling, reports, anomalies, trends

@@ -174,9 +174,11 @@ def housing_summaries(clean: DataFrame) -> DataFrame:
     )
 
 
-def _marts(clean: DataFrame) -> dict[str, DataFrame]:
-    """The six summary tables, cut from one stored aggregation."""
-    figures = stored(housing_summaries(clean), "housing_summaries")
+def _marts(figures: DataFrame, areas: DataFrame) -> dict[str, DataFrame]:
+    """The six summary tables, from buildings (n) by region, town and build year.
+
+    ``areas`` has a region's areas as max_square and min_square, in any number of rows.
+    """
     year, n = F.col("maintenance_year"), F.col("n")
 
     def count_by(key: F.Column | str, name: str) -> DataFrame:
@@ -192,7 +194,7 @@ def _marts(clean: DataFrame) -> dict[str, DataFrame]:
         "median_year": by_year.agg(F.percentile(year, 0.5, n).alias("median_year")),
         "top_regions": top("region"),
         "top_cities": top("locality_name"),
-        "buildings_max_min": figures.groupBy("region").agg(
+        "buildings_max_min": areas.groupBy("region").agg(
             F.max("max_square").alias("max_square"), F.min("min_square").alias("min_square")),
         "building_in_yer": count_by(decade_of(year).alias("decade"), "count_description"),
     }
@@ -204,13 +206,24 @@ def build_marts(clean: DataFrame, out_dir: str) -> DataFrame:
     The figures come from one parallel aggregation over the clean rows; each
     small summary is then written as one file ordered by its first column.
     """
-    spark = clean.sparkSession
-    for name, mart in _marts(clean).items():
+    figures = stored(housing_summaries(clean), "housing_summaries")
+    _write_marts(_marts(figures, figures), out_dir)
+    return read_marts_long(clean.sparkSession, out_dir)
+
+
+def build_marts_from_counts(stock: DataFrame, areas: DataFrame, out_dir: str) -> None:
+    """Write the six summary tables from counts (n) of buildings and of areas by region."""
+    both = areas.select("region", F.col("square").alias("max_square"),
+                        F.col("square").alias("min_square"))
+    _write_marts(_marts(stock, both), out_dir)
+
+
+def _write_marts(marts: dict[str, DataFrame], out_dir: str) -> None:
+    for name, mart in marts.items():
         first = mart.columns[0]
         # At most one row per region or decade is left to write.
         mart.coalesce(1).sortWithinPartitions(first).write.mode("overwrite").parquet(
             f"{out_dir}/{name}")
-    return read_marts_long(spark, out_dir)
 
 
 def housing_marts(spark: SparkSession, clean_path: str, out_dir: str) -> DataFrame:

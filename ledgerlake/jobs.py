@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (
     clients,
+    error_paths,
     housing,
     housing_jobs,
     library,
@@ -17,6 +18,7 @@ from ledgerlake.plans import (
     reports,
     synthetic_houses,
     weather,
+    weather_shifts,
     weblogs,
     words,
 )
@@ -36,4 +38,4 @@ def _collect(*modules) -> dict[str, Job]:
 
 JOBS: dict[str, Job] = _collect(housing, housing_jobs, library, persons, purchases, weather,
                                 weblogs, words, reports, streams, clients, nearby_houses,
-                                synthetic_houses)
+                                synthetic_houses, error_paths, weather_shifts)

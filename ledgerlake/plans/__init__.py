@@ -7,6 +7,8 @@
 * ``nearby_houses``    buildings under several ids within 50 metres of each other
 * ``synthetic_houses`` an invented register that resembles the real one
 * ``clients``          distinct clients of any span of days from daily sketches
+* ``error_paths``      pages and redirects that lead visitors to missing or failing pages
+* ``weather_shifts``   the day on which a station's temperature level changed most
 * ``weblogs``       access-log reports, validation, day-partitioned load, sessions, sketches,
                     late arrivals and a log generator
 * ``weather``       station readings: date parsing, gap filling, reports, anomalies, trends

@@ -151,6 +151,27 @@ def test_longer_lines_may_differ_in_more_words(spark):
     assert {r.doc_id for r in rows} == expected
 
 
+def _made_up_word(rnd, end):
+    return "".join(rnd.choices("abcdefghilmnorstu", k=rnd.randint(2, 7))) + end
+
+
+def test_evenly_spread_edits_are_found_in_lines_of_any_length(spark):
+    # Made-up lines, each with a copy in which every tenth word differs. Words of the second half
+    # all end in one letter, so that lines have no cuts or one behind every word.
+    rnd = random.Random(3)
+    lines = []
+    for i in range(120):
+        end = "" if i < 60 else "es"[i % 2]
+        base = [_made_up_word(rnd, end) for _ in range(rnd.randint(2, 30) * 10)]
+        copy = list(base)
+        for at in range(rnd.randrange(10), len(copy), 10):
+            copy[at] = _made_up_word(rnd, end)
+        lines += [base, copy]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], SCHEMA)
+    kept = {r.doc_id for r in drop_repeated_lines(docs).where("n_kept = 1").collect()}
+    assert kept == set(range(0, len(lines), 2))
+
+
 def test_passage_removal_matches_all_substrings(spark, texts):
     # Made-up documents put together from few pieces, which they often repeat themselves.
     rnd = random.Random(1)

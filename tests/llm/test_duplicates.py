@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm.groups import components
 from ledgerlake.llm.line_dedup import drop_repeated_lines
 from ledgerlake.llm.passage_dedup import drop_repeated_passages
@@ -172,6 +173,19 @@ def test_evenly_spread_edits_are_found_in_lines_of_any_length(spark):
     assert kept == set(range(0, len(lines), 2))
 
 
+def test_corpus_stage_drops_documents_of_one_edited_long_line(spark):
+    # Made-up lines whose words all end in one letter, each with a copy with every tenth changed.
+    rnd = random.Random(4)
+    rows = []
+    for i in range(0, 40, 2):
+        words = [_made_up_word(rnd, "e") for _ in range(60)]
+        copy = [_made_up_word(rnd, "e") if at % 10 == 5 else w for at, w in enumerate(words)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(copy))]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    rest = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert sorted(map(tuple, rest)) == rows[::2]
+
+
 def test_passage_removal_matches_all_substrings(spark, texts):
     # Made-up documents put together from few pieces, which they often repeat themselves.
     rnd = random.Random(1)

@@ -87,6 +87,16 @@ def _search_keys(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     shares with shorter lines. What functions of array elements use are columns of their
     own, as an expression inside such a function is worked out again for each element.
     """
+    again = firsts.where("n > 1").select("line_key", F.col("first.doc_key").alias("first_doc"),
+                                         F.col("first.pos").alias("first_pos"))
+    few = again.count() <= BROADCAST_KEYS // 4  # these rows are wider than keys alone
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(again) if few else again, "line_key", "left").where(
+            "first_doc IS NULL OR (first_doc = doc_key AND first_pos = pos)")
+
+    # A join that shuffles waits for the keys, which take less room than the texts of lines.
+    lines = once(lines) if few else lines
     n, most = F.col("n_words"), 2 * _edits(F.col("n_words")) + 1
     none = F.array().cast("array<bigint>")
     short, long_ = n.between(MIN_WORDS, 2 * WORDS_PER_EDIT), n >= 2 * WORDS_PER_EDIT
@@ -104,19 +114,14 @@ def _search_keys(lines: DataFrame, firsts: DataFrame) -> DataFrame:
         F.when(long_, _first_keys(F.col("parts"), most)).otherwise(none),
         F.when(long_ & (F.size("parts") < most), _first_keys(neighbours, most)).otherwise(none),
     ).alias("keys"))
-    again = firsts.where("n > 1").select("line_key", F.col("first.doc_key").alias("first_doc"),
-                                         F.col("first.pos").alias("first_pos"))
-    if again.count() <= BROADCAST_KEYS // 4:  # these rows are wider than keys alone
-        again = F.broadcast(again)
-    distinct = keyed.join(again, "line_key", "left").where(
-        "first_doc IS NULL OR (first_doc = doc_key AND first_pos = pos)")
+    distinct = keyed if few else once(keyed)
     # A plain explode would first filter by the size of the arrays and work them out twice.
     return distinct.select("line_key", F.explode_outer(F.array_distinct("keys")).alias("key")).where(
         "key IS NOT NULL")
 
 
 def _signature(words: Column) -> Column:
-    """64 bits, each telling whether an odd number of the line's words belong to it."""
+    """64 bits, each telling whether an odd number of the line's ``words`` belong to it."""
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(w))))
 
@@ -131,8 +136,9 @@ def _characters(words: Column) -> Column:
 def _edited_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """Keys of lines for which an earlier line is within their number of edits.
 
-    ``firsts`` tells where each distinct line first stands. Texts of lines are read from
-    ``docs`` again where they are needed, which takes less room than to store them all.
+    ``firsts`` tells where each distinct line first stands, its length and its signature.
+    Texts of lines are read from ``docs`` again where they are needed, which takes less room
+    than to store them all.
 
     Only lines with a partner of about their length and signature are compared word by
     word: with the earliest line of each shared key first. Those without a match are then
@@ -142,25 +148,21 @@ def _edited_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """
     shared = stored(_search_keys(_lines(docs), firsts).withColumn("n", F.count(F.lit(1)).over(
         Window.partitionBy("key"))).where("n > 1").drop("n"), "shared-keys")
-    wanted = stored(shared.select("line_key").distinct(), "line-keys-with-shared-key")
-    words = F.col("words")
-    described = with_keys(_lines(docs), wanted, "line_key").select(
-        "line_key", _n_words(F.col("line")).alias("n_words"),
-        _signature(F.split("line", " ")).alias("signature")).groupBy("line_key").agg(
-        F.min("n_words").alias("n_words"), F.min("signature").alias("signature"))
-    members = stored(shared.join(described, "line_key"), "lines-with-shared-key")
+    members = stored(shared.join(firsts.select("line_key", "n_words", "signature"), "line_key"),
+                     "lines-with-shared-key")
 
     most = _edits(F.least("other.n_words", "own.n_words"))
     same_key = F.col("own.key") == F.col("other.key")
     alike = (F.col("other.line_key") != F.col("own.line_key")) & (
         F.abs(F.col("other.n_words") - F.col("own.n_words")) <= most) & (
-        F.bit_count(F.col("other.signature").bitwiseXOR(F.col("own.signature"))) <= 2 * most)
+        (most == 1) | (F.bit_count(F.col("other.signature").bitwiseXOR(
+            F.col("own.signature"))) <= 2 * most))
     with_partner = stored(members.alias("own").join(
         members.alias("other"), same_key & alike, "left_semi"), "alike-lines")
     texts = with_keys(_lines(docs), with_partner.select("line_key").distinct(), "line_key")
     coded = stored(texts.groupBy("line_key").agg(F.min("line").alias("line")).select(
         "line_key", F.split("line", " ").alias("words")).select(
-        "line_key", _characters(words).alias("coded")), "coded-lines")
+        "line_key", _characters(F.col("words")).alias("coded")), "coded-lines")
     compared = stored(with_partner.join(firsts.select("line_key", "first"), "line_key").withColumn(
         "place", F.row_number().over(Window.partitionBy("key").orderBy("first"))),
         "lines-to-compare")
@@ -203,9 +205,13 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("doc_key"),
                         F.col(text).alias("text"))
-    firsts = stored(_lines(keyed).groupBy("line_key").agg(
-        F.min(F.struct("doc_id", "doc_key", "pos")).alias("first"),
-        F.count(F.lit(1)).alias("n")), "first-lines")
+    # Lines with one edit that share a key are so alike that a signature tells nothing more.
+    n_words = _n_words(F.col("line"))
+    described = _lines(keyed).withColumns({"n_words": n_words, "signature": F.when(
+        n_words >= 2 * WORDS_PER_EDIT, _signature(F.split("line", " ")))})
+    firsts = stored(described.groupBy("line_key").agg(
+        F.min(F.struct("doc_id", "doc_key", "pos")).alias("first"), F.count(F.lit(1)).alias("n"),
+        F.min("n_words").alias("n_words"), F.min("signature").alias("signature")), "first-lines")
 
     repeats = stored(_edited_repeats(firsts, keyed).distinct(), "edited-repeats")
     left = with_keys(firsts.select("line_key", "first.*"), repeats, "line_key", "left_anti")

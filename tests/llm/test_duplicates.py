@@ -173,6 +173,23 @@ def test_evenly_spread_edits_are_found_in_lines_of_any_length(spark):
     assert kept == set(range(0, len(lines), 2))
 
 
+def test_edits_are_found_where_a_second_one_becomes_allowed(spark):
+    # Made-up lines of 19 to 21 words, each with a shorter, an equally long and a longer copy.
+    rnd = random.Random(6)
+    rows, expected = [], set()
+    for n in (19, 20, 21) * 5:
+        base = [_made_up_word(rnd, "") for _ in range(n)]
+        at, new = rnd.randrange(n - 1), [_made_up_word(rnd, "") for _ in range(2)]
+        expected.add(len(rows))
+        if n < 20:
+            expected.add(len(rows) + 3)
+        rows += [base, base[:at] + base[at + 1:], base[:at] + new[:1] + base[at:],
+                 base[:at] + new + base[at + 2:]]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], SCHEMA)
+    kept = {r.doc_id for r in drop_repeated_lines(docs).where("n_kept = 1").collect()}
+    assert kept == expected
+
+
 def test_corpus_stage_drops_documents_of_one_edited_long_line(spark):
     # Made-up lines whose words all end in one letter, each with a copy with every tenth changed.
     rnd = random.Random(4)

web_log_sessions: shuffle only the values of sessions longer than a half hour

Symptom: Splitting the access log into sessions shuffled far more data than it read: every (client, half hour, url) row was moved again to learn its session, and twice more to count the different urls.
Evidence: On 2.4 million requests (0.04 GB) the job wrote and read 554 MB of shuffle data. The join that tagged the rows and the distinct count after it took about half of that.
Fix: The sums of each half hour now go along when sessions are found. A session inside one half hour is complete with them; only longer sessions look up their urls, and the join carries just client, half hour and url.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1098 -> 634 s, shuffle 5.80 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.43 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 436 -> 386 MB; at 6 GB of input CPU 4249 -> 2999 s, shuffle 35.31 -> 22.57 GB, spill 0.00 -> 0.00 GB, read 11.45 -> 14.62 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 793 -> 732 s, shuffle 5.34 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.27 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 386 -> 336 MB.

@@ -3,7 +3,8 @@
 Two rows of a key in the same time slot, as wide as the gap, always belong to one
 session. So the rows are first added up per (key, slot, value), with partial sums in
 each task, and stored. Sessions are then found over the slots of a key, whose number
-is bounded by time and not by the number of rows.
+is bounded by time and not by the number of rows. A session inside one slot is complete
+with the sums of that slot; only longer ones go back to their values, to count each once.
 """
 
 from __future__ import annotations
@@ -35,24 +36,26 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
              F.count(F.lit(1)).alias("_rows"), F.sum(size).cast("long").alias("_size")),
         "session_parts")
 
-    slots = parts.groupBy(key, "_slot").agg(F.min("_start").alias("_start"),
-                                            F.max("_end").alias("_end"))
+    slots = parts.groupBy(key, "_slot").agg(
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+        F.sum("_rows").alias("n_rows"), F.sum("_size").alias("total_size"),
+        F.count("_value").alias("n_distinct"))
     in_time = Window.partitionBy(key).orderBy("_slot")
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    silent = F.col("_start") > F.lag("_end").over(in_time) + gap
-    sessions = (
-        slots.withColumn("_new", F.when(silent, 1).otherwise(0))
-        .select(key, "_slot", F.sum("_new").over(in_time).alias("_session"))
-    )
-
-    aggs = [
-        F.min("_start").alias("session_start"),
-        F.max("_end").alias("session_end"),
-        F.sum("_rows").alias("n_rows"),
-    ]
-    if size_col:
-        aggs.append(F.sum("_size").alias("total_size"))
-    if distinct_col:
-        aggs.append(F.count_distinct("_value").alias("n_distinct"))
-    tagged = join_summary(parts, sessions, [key, "_slot"], "inner")
-    return tagged.groupBy(key, "_session").agg(*aggs).drop("_session")
+    goes_on = F.col("session_start") <= F.lag("session_end").over(in_time) + gap
+    slots = stored(
+        slots.withColumn("_new", F.when(goes_on, 0).otherwise(1))
+        .withColumn("_session", F.sum("_new").over(in_time))
+        .withColumn("_whole", (F.col("_new") == 1) & (F.lead("_new", 1, 1).over(in_time) == 1)),
+        "session_slots")
+
+    of_longer = slots.filter("NOT _whole")
+    values = join_summary(parts.select(key, "_slot", "_value"),
+                          of_longer.select(key, "_slot", "_session"), [key, "_slot"], "inner")
+    longer = of_longer.unionByName(values, allowMissingColumns=True).groupBy(key, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("n_rows").alias("n_rows"), F.sum("total_size").alias("total_size"),
+        F.count_distinct("_value").alias("n_distinct"))
+    columns = [key, "session_start", "session_end", "n_rows",
+               *(["total_size"] if size_col else []), *(["n_distinct"] if distinct_col else [])]
+    return slots.filter("_whole").select(columns).unionByName(longer.select(columns))

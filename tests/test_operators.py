@@ -74,6 +74,23 @@ def test_sessions_of_a_very_busy_client(spark):
                    ("busy", again, again + dt.timedelta(seconds=29_999), 30_000, 30_000, 7)]
 
 
+def test_only_sessions_across_half_hours_return_to_their_values(spark, capsys):
+    t0 = dt.datetime(2024, 2, 1, 9, 0)
+    rows = [(k, t0 + dt.timedelta(minutes=m), url, size) for k, m, url, size in [
+        ("short", 1, "/a", 1), ("short", 1, "/a", 1), ("short", 2, None, None),
+        ("short", 62, "/a", None), ("long", 29, "/a", 1), ("long", 31, "/a", 2),
+        ("long", 32, "/b", None), (None, 1, "/a", 1)]] + [("short", None, "/a", 1)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, url string, size int")
+    found = sessionize(df, "k", "ts", 30, size_col="size", distinct_col="url")
+    assert sorted(map(tuple, found.collect())) == [
+        ("long", rows[4][1], rows[6][1], 3, 3, 2),
+        ("short", rows[0][1], rows[2][1], 3, 2, 1), ("short", rows[3][1], rows[3][1], 1, None, 1)]
+    # Sessions inside one half hour come as they are stored, without a further shuffle.
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Union" in plan and "Exchange" not in plan.split("FileScan")[0]
+
+
 def test_sessions_ignore_clock_changes(spark):
     # In New York, clocks jump from 02:00 to 03:00 on this day; these times have no zone.
     times = [dt.datetime(2024, 3, 10, h, 30) for h in (1, 2, 3)]

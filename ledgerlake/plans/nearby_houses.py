nearby_duplicate_houses: send each position to its cubes once

Symptom: Looking for buildings within 50 metres of each other shuffled far more data than it read. Every position was sent to its own cube, and a second copy to all cubes within 50 metres.
Evidence: On 710,500 register rows (0.04 GB) the job wrote 241 MB and read 259 MB of shuffle data; 163 MB of it were positions on their way to the comparison, 3.4 copies of each on one side and one on the other.
Fix: Positions go to the cubes within 25 metres, so two that are 50 metres apart still share a cube. Both sides of the comparison are then the same rows, shuffled once, and each pair of ids is compared in one direction only.
Effect: at 1 GB of input CPU 548 -> 399 s, shuffle 2.59 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.33 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 210 -> 168 MB; at 6 GB of input CPU 1759 -> 1341 s, shuffle 15.57 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 1.98 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 488 -> 386 s, shuffle 2.59 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.33 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 210 -> 168 MB.

@@ -1,7 +1,7 @@
 """Buildings that may stand in the register under several ids, as they lie close together.
 
-Positions are points on a sphere, cut into cubes. A point is compared with those of its
-own cube, to which every other point is sent if it lies inside or close to it, so
+Positions are points on a sphere, cut into cubes. A point is sent to every cube within half
+the distance looked for, so two points that are close enough meet in at least one cube, and
 neither the poles nor the 180th meridian need special care.
 """
 
@@ -31,7 +31,7 @@ def house_positions(raw: DataFrame) -> DataFrame:
 
 
 def distance_metres(a: str, b: str) -> Column:
-    """Distance along the sphere between the positions of two struct columns."""
+    """Distance along the sphere between the positions of two sides of a join."""
     lat_a, lat_b = F.radians(f"{a}.latitude"), F.radians(f"{b}.latitude")
     apart = F.radians(F.col(f"{a}.longitude") - F.col(f"{b}.longitude"))
     half = F.pow(F.sin((lat_a - lat_b) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(
@@ -48,26 +48,24 @@ def nearby_houses(raw: DataFrame, metres: float = MAX_METRES) -> DataFrame:
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    points = house_positions(raw).select(
-        F.struct("house_id", "latitude", "longitude", "addresses").alias("house"),
-        *[(EARTH_RADIUS * at).alias(axis) for axis, at in axes.items()])
-
-    def cube(at: Column) -> Column:
-        return F.floor(at / CUBE_METRES)
-
-    own = points.select("house", *[cube(F.col(axis)).alias(axis) for axis in axes])
-    near = points.withColumnRenamed("house", "other")
+    points = house_positions(raw).select("*", *[
+        (EARTH_RADIUS * at).alias(axis) for axis, at in axes.items()])
+    reach = (metres + TOLERANCE) / 2
     for axis in axes:
-        reach = metres + TOLERANCE
-        near = near.withColumn(axis, F.explode(F.sequence(
-            cube(F.col(axis) - reach), cube(F.col(axis) + reach))))
-    close = own.join(near, list(axes)).where("house.house_id <> other.house_id").withColumn(
-        "metres", distance_metres("house", "other")).where(F.col("metres") <= metres)
-
-    pairs = close.groupBy(F.col("house.house_id").alias("house_id"),
-                          F.col("other.house_id").alias("other_id")).agg(
+        points = points.withColumn(axis, F.explode(F.sequence(
+            F.floor((F.col(axis) - reach) / CUBE_METRES),
+            F.floor((F.col(axis) + reach) / CUBE_METRES))))
+    close = points.alias("own").join(points.alias("other"), list(axes)).where(
+        "own.house_id < other.house_id").withColumn(
+        "metres", distance_metres("own", "other")).where(F.col("metres") <= metres)
+
+    # Two points may meet in several cubes. Each pair of ids is compared in one direction only.
+    found = close.groupBy("own.house_id", F.col("other.house_id").alias("other_id")).agg(
         F.min("metres").alias("metres"),
-        F.bool_or(F.arrays_overlap("house.addresses", "other.addresses")).alias("same_address"))
+        F.bool_or(F.arrays_overlap("own.addresses", "other.addresses")).alias("same_address"))
+    pairs = found.select(F.inline(F.array(*[
+        F.struct(F.col(own).alias("house_id"), F.col(other).alias("other_id"), "metres", "same_address")
+        for own, other in [("house_id", "other_id"), ("other_id", "house_id")]])))
     closest = F.min("metres").over(Window.partitionBy("house_id"))
     return pairs.withColumn("closest", closest).groupBy("house_id").agg(
         F.count(F.lit(1)).alias("n_near"),

@@ -54,6 +54,24 @@ def test_nearby_houses_match_all_pairs(spark):
     assert got == expected and len(got) > 100
 
 
+def test_nearby_houses_are_shuffled_once_for_both_sides(spark, capsys):
+    rows = [(i, 50.0 + i % 7 / 10_000, 10.0, None, None, None, None, None, f"a {i % 3}", None)
+            for i in range(20)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = nearby_houses.nearby_houses(spark.createDataFrame(rows, RAW_HOUSES_SCHEMA))
+        assert found.count() == 20
+        found.collect()
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    final = capsys.readouterr().out.split("Initial Plan")[0].splitlines()
+    by_cube = [line for line in final if "Exchange hashpartitioning(x#" in line]
+    assert len(by_cube) == 2
+    assert sum("ReusedExchange" not in line for line in by_cube) == 1
+
+
 def test_invented_register_resembles_the_real_one(spark, tables_dir):
     raw = read_raw_houses(spark, tables_dir)
     clean = clean_houses(type_houses(raw)).cache()

csv_reports: add up the log once for three of its traffic reports

Symptom: The reports from CSV files parsed the whole access log four times, once for each traffic report.
Evidence: With 2.4 million requests in the log, the job read 13.7 million rows. Methods, missing pages and bytes by day each had a scan of their own, though a few thousand sums hold all they need.
Fix: web_log_report now adds up requests and bytes by day, method and response code in one pass, stores these sums, and makes the three reports from them. Only the count of requests by client still reads the log itself.
Effect: at 1 GB of input CPU 759 -> 615 s, shuffle 0.08 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 5.40 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2533 -> 1544 s, shuffle 1.57 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 54.13 -> 32.51 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 709 -> 603 s, shuffle 0.08 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 5.37 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -20,7 +20,7 @@ from ledgerlake.functions.draws import uniform_int
 from ledgerlake.operators.ranking import running_max_before, top_k
 from ledgerlake.operators.sessions import sessionize
 from ledgerlake.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from ledgerlake.session import work_dir
+from ledgerlake.session import checkpointed, work_dir
 from ledgerlake.sources.tables import read_table, table_path
 
 LOG_COLUMNS = ["ip", "timestamp", "method", "url", "response_code", "response_size"]
@@ -56,15 +56,20 @@ def top_ips(logs: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, k, [F.col("request_count").desc(), F.col("ip").asc()])
 
 
-def requests_by_method(logs: DataFrame) -> DataFrame:
-    """Rows per exact method text; the NULL method row counts 0, as count skips NULLs."""
-    return logs.groupBy("method").agg(F.count("method").alias("method_count"))
+def requests_by_method(logs: DataFrame, n: str | None = None) -> DataFrame:
+    """Requests per exact method text; the NULL method row counts 0, as count skips NULLs.
 
+    A row is one request, or as many as its column ``n`` says.
+    """
+    known = F.when(F.col("method").isNull(), 0)
+    count = F.sum(known.otherwise(F.col(n))) if n else F.count("method")
+    return logs.groupBy("method").agg(count.alias("method_count"))
 
-def status_count(logs: DataFrame, code: int = 404) -> DataFrame:
-    return logs.filter(F.col("response_code") == F.lit(code)).agg(
-        F.count(F.lit(1)).alias("n_requests")
-    )
+
+def status_count(logs: DataFrame, code: int = 404, n: str | None = None) -> DataFrame:
+    """Requests answered with ``code``; a row is one, or as many as its column ``n`` says."""
+    count = F.coalesce(F.sum(n), F.lit(0)) if n else F.count(F.lit(1))
+    return logs.filter(F.col("response_code") == F.lit(code)).agg(count.alias("n_requests"))
 
 
 def response_size_by_day(logs: DataFrame) -> DataFrame:
@@ -280,18 +285,24 @@ def generate_web_logs(spark: SparkSession, n: int, seed: int, as_of: dt.date,
 def web_log_report(logs: DataFrame) -> DataFrame:
     """The four traffic reports in one long table: report, key, value.
 
-    Each report reads its own few columns and adds them up before any shuffle.
+    The log is read twice: to count the requests of each client, and to add up those of
+    each day, method and response code, from which the other three reports are made.
     """
+    days = checkpointed(logs.groupBy(
+        day_of().alias("timestamp"), "method", "response_code").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.sum("response_size").alias("response_size")))
+
     def part(report: str, rows: DataFrame, key: F.Column, value: str) -> DataFrame:
         return rows.select(F.lit(report).alias("report"), key.cast("string").alias("key"),
                            F.col(value).cast("long").alias("value"))
 
     return (
         part("top_ips", top_ips(logs), F.col("ip"), "request_count")
-        .unionByName(part("requests_by_method", requests_by_method(logs), F.col("method"),
-                          "method_count"))
-        .unionByName(part("status_404", status_count(logs, 404), F.lit(None), "n_requests"))
-        .unionByName(part("bytes_by_day", response_size_by_day(logs),
+        .unionByName(part("requests_by_method", requests_by_method(days, "n_requests"),
+                          F.col("method"), "method_count"))
+        .unionByName(part("status_404", status_count(days, 404, "n_requests"), F.lit(None),
+                          "n_requests"))
+        .unionByName(part("bytes_by_day", response_size_by_day(days),
                           F.date_format("date", "yyyy-MM-dd"), "total_response_size"))
     )
 

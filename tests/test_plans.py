@@ -79,6 +79,13 @@ def test_traffic_report_multiplies_no_rows(spark, sf, capsys):
     assert "Generate" not in plan and "Expand" not in plan
 
 
+def test_traffic_report_reads_the_log_only_for_clients(spark, sf, capsys):
+    # The days are added up when the report is called; its plan reads the log for clients.
+    plan = _plan(W.run_web_log_report(spark, sf), capsys)
+    read = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert len(read) == 1 and "ip" in read[0] and "timestamp" not in read[0]
+
+
 def test_housing_summaries_multiply_no_rows(spark, sf, capsys):
     clean = H.clean_houses(H.type_houses(H.read_raw_houses(spark, sf)))
     plan = _plan(housing_summaries(clean), capsys)

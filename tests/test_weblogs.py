@@ -133,3 +133,17 @@ def test_quantiles_of_no_values_give_null_rows(spark):
     logs = spark.createDataFrame(rows, W.WEB_LOG_SCHEMA)
     got = sorted(tuple(r) for r in W.approx_response_size_quantiles(logs).collect())
     assert got == [(q, None) for q in W.RESPONSE_SIZE_QUANTILES]
+
+
+def test_traffic_report_counts_repeated_and_incomplete_rows(spark):
+    import datetime as dt
+    day = dt.datetime(2024, 1, 1, 23, 59)
+    rows = [("1", day, "GET", "/", 404, 5), ("1", day, "GET", "/", 404, 5), ("1", day, None, None, 404, None),
+            ("2", dt.datetime(2024, 1, 2), "get", "/", None, None), ("2", None, "GET", "/", 200, 7)]
+    got = W.web_log_report(spark.createDataFrame(rows, W.WEB_LOG_SCHEMA)).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([
+        ("top_ips", "1", 2), ("top_ips", "2", 2),
+        ("requests_by_method", "GET", 3), ("requests_by_method", "get", 1),
+        ("requests_by_method", None, 0), ("status_404", None, 3),
+        ("bytes_by_day", "2024-01-01", 10), ("bytes_by_day", "2024-01-02", None),
+        ("bytes_by_day", None, 7)], key=repr)
